@@ -162,7 +162,7 @@ def revision_audit_report(spark, tables_dir):
     return revision_audit(Tables(spark, tables_dir)["outpatient_auth"])
 
 
-def late_arrival_report_report(spark, tables_dir, lag_days=DEFAULT_LATE_DAYS):
+def late_arrival_by_batch(spark, tables_dir, lag_days=DEFAULT_LATE_DAYS):
     """Late delivery per source and extract day."""
     t = Tables(spark, tables_dir)
     return late_arrival_report(t["outpatient_auth"], t["pharmacy_auth"], lag_days)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str | None = None, app_name: str = "spendcast", shuffle_partitions: int | None = None) -> SparkSession:
     """Session with AQE, UTC dates and the web UI off.
@@ -20,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "spendcast", shuffl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if master:
         b = b.master(master)
@@ -29,19 +33,24 @@ def build_session(master: str | None = None, app_name: str = "spendcast", shuffl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails clearly if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under ``spark.sql.warehouse.dir``
+    (the session's shared table storage) is used and set as the checkpoint
+    folder, so reliable checkpoints and scratch warehouses land on storage
+    every executor can reach.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: jobs that stage, snapshot or checkpoint "
-        "need a shared folder every executor can reach"
-    )
+    if not configured:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{base.rstrip('/')}/spendcast-checkpoints"
+        log.warning("spark.checkpoint.dir is unset; using %s", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_warehouse(spark: SparkSession, label: str = "run") -> str:
