@@ -66,7 +66,6 @@ def outpatient_job(spark: SparkSession, tables_dir: str, warehouse: str | None =
     refresh_staged_facts(source, warehouse, "outpatient_facts", as_of,
                          lambda df: facts.current_lines(df, as_of).withColumn("period", trim_ws("period")))
     run = OutpatientRun(tables, as_of)
-    run.fine = store.materialize(run.fine)
     store.snapshot_write(quality.finding_digest(run), warehouse, "outpatient_findings", as_of)
     reports = [
         ("outpatient_daily", run.outpatient_daily),

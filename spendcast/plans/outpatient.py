@@ -20,6 +20,7 @@ from spendcast.functions.columns import period_of, rint_long, round_even, trim_w
 from spendcast.operators import budget as B
 from spendcast.operators import facts, forecast, rates
 from spendcast.operators.calendar import holiday_calendar, month_days, with_day_flags
+from spendcast.session import materialize
 from spendcast.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 9, 15)
@@ -53,7 +54,8 @@ class OutpatientRun:
 
     @cached_property
     def fine(self) -> DataFrame:
-        return facts.fine_daily(self.mapped)
+        """Facts reduced once per run; every report below reads this checkpointed aggregate."""
+        return materialize(facts.fine_daily(self.mapped))
 
     @cached_property
     def series(self) -> DataFrame:

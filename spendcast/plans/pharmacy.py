@@ -24,6 +24,7 @@ from spendcast.operators.calendar import (
     holiday_calendar,
     with_day_flags,
 )
+from spendcast.session import materialize
 from spendcast.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 9, 15)
@@ -53,9 +54,20 @@ class PharmacyRun:
     def feeds(self) -> DataFrame:
         return union_feeds(self.tables["pharmacy_auth"], self.as_of)
 
+    @cached_property
+    def fine(self) -> DataFrame:
+        """Current lines reduced once per run to daily totals at the full key (nulls as 0)."""
+        return materialize(
+            self.feeds.groupBy("process_date", *K).agg(
+                F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty"),
+                F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))).alias("amount"),
+            )
+        )
+
     @cached_property
     def pharmacy_lines(self) -> DataFrame:
-        return self.feeds.filter(F.col("subcategory") == PHARMACY)
+        """Daily totals of the pharmacy series only."""
+        return self.fine.filter(F.col("subcategory") == PHARMACY)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -66,7 +78,7 @@ class PharmacyRun:
         """Pharmacy quantity per day before the as-of date (the single series)."""
         before = self.pharmacy_lines.filter(F.col("process_date") < F.lit(self.as_of))
         return before.groupBy(F.col("process_date").alias("date")).agg(
-            F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty")
+            F.sum("qty").alias("qty")
         ).withColumn("subcategory", F.lit(PHARMACY))
 
     @cached_property
@@ -114,13 +126,13 @@ class PharmacyRun:
     @cached_property
     def pharmacy_quantity(self) -> DataFrame:
         rows = B.keyed_budget(self.tables["budget_sheet"], "pharmacy_qty")
-        at_k = self.feeds.groupBy(*K).agg(F.sum("qty").alias("qty"))
+        at_k = self.fine.groupBy(*K).agg(F.sum("qty").alias("qty"))
         base = B.budget_vs_actual(rows, at_k)
         zones = (
             self.pharmacy_lines.filter(F.col("process_date") < F.lit(self.as_of))
             .dropna(subset=["zone", "subzone"])
             .groupBy("zone", "subzone")
-            .agg(F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("_zone_qty"))
+            .agg(F.sum("qty").alias("_zone_qty"))
         )
         grand = zones.agg(F.sum("_zone_qty").alias("_grand"))
         shares = forecast.attach_one_row(zones, grand).select(
@@ -148,8 +160,7 @@ class PharmacyRun:
             (F.col("period") == F.lit(self.period)) & (F.col("process_date") < F.lit(self.as_of))
         )
         return lines.groupBy("process_date").agg(
-            F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty"),
-            F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))).cast("double").alias("amount"),
+            F.sum("qty").alias("qty"), F.sum("amount").cast("double").alias("amount")
         )
 
     @cached_property
@@ -174,7 +185,7 @@ class PharmacyRun:
     @cached_property
     def pharmacy_amount(self) -> DataFrame:
         rows = B.keyed_budget(self.tables["budget_sheet"], "pharmacy_amount")
-        at_k = self.feeds.groupBy(*K).agg(F.sum("amount").cast("double").alias("_amount"))
+        at_k = self.fine.groupBy(*K).agg(F.sum("amount").cast("double").alias("_amount"))
         joined = forecast.attach_one_row(
             rows.join(at_k, K, "left"), self.project_amount.select(F.col("projected_amount").alias("_close"))
         )

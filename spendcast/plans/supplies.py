@@ -24,6 +24,7 @@ from spendcast.operators.calendar import (
     with_day_flags,
 )
 from spendcast.operators.forecast import attach_one_row
+from spendcast.session import materialize
 from spendcast.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 9, 15)
@@ -118,17 +119,36 @@ class SuppliesRun:
     def calendar(self) -> DataFrame:
         return holiday_calendar(self.tables["special_days"])
 
+    @staticmethod
+    def _reduce(classified: DataFrame) -> DataFrame:
+        return materialize(
+            classified.groupBy("process_date", "period", "supply_class", "origin").agg(
+                F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))).alias("amount"),
+                F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty"),
+            )
+        )
+
+    @cached_property
+    def fine(self) -> DataFrame:
+        """Classified lines reduced once per run to (date, period, class, origin) totals."""
+        return self._reduce(self.classified)
+
+    @cached_property
+    def fine_daily(self) -> DataFrame:
+        if self._daily_supplies is None:
+            return self.fine
+        return self._reduce(self.classified_daily)
+
     @cached_property
     def data(self) -> DataFrame:
         """(date, origin) totals of the current period."""
-        rows = self.classified_daily.filter(
+        rows = self.fine_daily.filter(
             (F.col("period") == F.lit(self.period))
             & F.col("process_date").isNotNull()
             & F.col("origin").isNotNull()
         )
         return rows.groupBy(F.col("process_date").alias("date"), "origin").agg(
-            F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))).alias("amount"),
-            F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty"),
+            F.sum("amount").alias("amount"), F.sum("qty").alias("qty")
         )
 
     @cached_property
@@ -205,9 +225,8 @@ class SuppliesRun:
     @cached_property
     def supplies_summary(self) -> DataFrame:
         rows = supplies_budget(self.tables["budget_sheet"])
-        totals = self.classified.groupBy("supply_class", trim_ws("origin").alias("origin"), "period").agg(
-            F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))).cast("double").alias("_amount"),
-            F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("_qty"),
+        totals = self.fine.groupBy("supply_class", trim_ws("origin").alias("origin"), "period").agg(
+            F.sum("amount").cast("double").alias("_amount"), F.sum("qty").alias("_qty")
         )
         close = self.supplies_daily.groupBy("origin").agg(F.first("month_close").alias("_close"))
         joined = rows.join(totals, ["supply_class", "origin", "period"], "left").join(close, "origin", "left")

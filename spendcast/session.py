@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -56,3 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_warehouse(spark: SparkSession, label: str = "run") -> str:
     """A new, empty warehouse folder under the checkpoint folder for a one-off run."""
     return f"{checkpoint_root(spark).rstrip('/')}/warehouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute once and cut lineage by writing a Parquet table in the shared checkpoint folder.
+
+    Used for the small reduced aggregates that several branches of a report
+    read: without it each branch would re-shuffle the facts. Writing a table
+    computes the input exactly once (an eager ``checkpoint()`` of an
+    unpersisted frame computes it twice), and the files outlive any executor.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

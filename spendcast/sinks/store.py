@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from spendcast.functions.columns import add_months, trim_ws
-from spendcast.session import checkpoint_root
+from spendcast.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,6 @@ def _path(warehouse: str, *parts: str) -> str:
     return "/".join([warehouse.rstrip("/"), *parts])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute once and cut lineage with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     try:
         reader = spark.read
