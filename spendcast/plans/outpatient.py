@@ -77,18 +77,8 @@ class OutpatientRun:
     @cached_property
     def daily(self) -> DataFrame:
         """Daily report with the projection columns still attached."""
-        flagged = with_day_flags(self.spine, self.calendar)
         budget = B.attach_period_budget(self.tables["budget_sheet"], self.period)
-        base = flagged.select(
-            "date",
-            "category",
-            "subcategory",
-            F.col("actual").cast("long").alias("actual"),
-            F.coalesce(
-                forecast.adjust_for_special_days(F.col("mean_qty")), F.lit(0).cast("long")
-            ).alias("forecast"),
-        ).join(budget, "subcategory", "left")
-        return forecast.splice_after_last_actual(base)
+        return daily_projection(self.spine, self.calendar, budget)
 
     @cached_property
     def outpatient_daily(self) -> DataFrame:
@@ -113,31 +103,8 @@ class OutpatientRun:
 
     @cached_property
     def allocate_projection(self) -> DataFrame:
-        share = self.historical_share.select(
-            "category", "subcategory", "zone", "subzone", F.col("share")
-        )
-        close = self.month_end.select("subcategory", F.col("close").alias("_total"))
-        rows = (
-            self.budget_vs_actual.join(share, ["category", "subcategory", "zone", "subzone"], "left")
-            .join(close, "subcategory", "left")
-            .withColumn("_share", F.coalesce("share", F.lit(0.0)))
-            .withColumn("_total", F.coalesce("_total", F.lit(0)))
-        )
-        current = F.col("period") == F.lit(self.period)
-        late_enough = self.as_of.day > SHOW_AFTER_DAY
-        projected = F.when(
-            current,
-            rint_long(F.col("_total") * F.col("_share")) if late_enough else F.lit(0).cast("long"),
-        ).otherwise(F.col("actual"))
-        return (
-            rows.withColumn("projected", projected.cast("long"))
-            .groupBy(*K)
-            .agg(
-                F.sum("budget").alias("budget"),
-                F.sum("actual").cast("long").alias("actual"),
-                F.sum("projected").cast("long").alias("projected"),
-            )
-        )
+        close = self.month_end.select("subcategory", F.col("close").alias("total"))
+        return allocate_projection(self.budget_vs_actual, self.historical_share, close, self.as_of)
 
     @cached_property
     def rate_card(self) -> DataFrame:
@@ -150,25 +117,7 @@ class OutpatientRun:
     @cached_property
     def variance_detail(self) -> DataFrame:
         """Allocation rows with remaining, gaps and deviation (before hiding)."""
-        alloc = self.allocate_projection.join(self.lagged_rates, K, "left")
-        gap_total = F.coalesce(
-            F.col("conversion") * F.col("unit_value") * (F.col("projected") - F.col("budget")),
-            F.lit(0.0),
-        )
-        shown = (F.col("period") < F.lit(self.period)) | (
-            (F.col("period") == F.lit(self.period)) & F.lit(self.as_of.day > SHOW_AFTER_DAY)
-        )
-        deviation = round_even(F.try_divide(F.col("projected"), F.col("budget")) - F.lit(1.0), 6)
-        return alloc.select(
-            *K,
-            "budget",
-            "actual",
-            "projected",
-            F.when(shown, F.col("projected") - F.col("actual")).otherwise(F.lit(0)).cast("long").alias("remaining"),
-            F.when(shown, F.coalesce(F.col("multiplier") * gap_total, F.lit(0.0))).otherwise(F.lit(0.0)).alias("gap"),
-            F.when(shown, gap_total).otherwise(F.lit(0.0)).alias("gap_total"),
-            F.when(F.col("budget") != 0, deviation).alias("deviation"),
-        )
+        return variance_detail(self.allocate_projection, self.lagged_rates, self.as_of)
 
     @cached_property
     def outpatient_variance(self) -> DataFrame:
@@ -181,26 +130,107 @@ class OutpatientRun:
         return self.variance_detail.select(*K, "deviation", "remaining", "gap", "gap_total")
 
     def outpatient_valuation(self, start_period: str = DEFAULT_VALUATION_START) -> DataFrame:
-        rows = self.allocate_projection.filter(
-            (F.col("period") >= F.lit(start_period)) & (F.col("period") <= F.lit(self.period))
-        ).join(self.lagged_rates, K, "left")
-        factor = F.col("conversion") * F.col("unit_value")
-
-        def value(c: str):
-            return F.coalesce(factor * F.col(c) * F.col("multiplier"), F.lit(0.0))
-
-        return rows.select(
-            *K,
-            value("actual").alias("actual_value"),
-            value("projected").alias("projected_value"),
-            value("budget").alias("budget_value"),
-        )
+        return valuation(self.allocate_projection, self.lagged_rates, start_period, self.period)
 
     @cached_property
     def outpatient_other(self) -> DataFrame:
         return outpatient_other(self.current)
 
 
+def daily_projection(spine: DataFrame, calendar: DataFrame, budget: DataFrame) -> DataFrame:
+    """Actual, special-day forecast, budget and the spliced running projection of each spine day."""
+    flagged = with_day_flags(spine, calendar)
+    base = flagged.select(
+        "date",
+        "category",
+        "subcategory",
+        F.col("actual").cast("long").alias("actual"),
+        F.coalesce(forecast.adjust_for_special_days(F.col("mean_qty")), F.lit(0).cast("long")).alias("forecast"),
+    ).join(budget, "subcategory", "left")
+    return forecast.splice_after_last_actual(base)
+
+
+def allocate_projection(budget_vs_actual: DataFrame, shares: DataFrame, closes: DataFrame,
+                        as_of: dt.date) -> DataFrame:
+    """Spread each subcategory's month-end close over its budget rows by historical share.
+
+    Current-period rows get ``rint(total * share)`` after day ``SHOW_AFTER_DAY``
+    (0 before); other periods keep their actual. Rows are then summed by key,
+    so repeated budget keys add up and rounded parts need not sum to the total.
+    """
+    period = period_of(as_of)
+    rows = (
+        budget_vs_actual.join(
+            shares.select("category", "subcategory", "zone", "subzone", "share"),
+            ["category", "subcategory", "zone", "subzone"], "left",
+        )
+        .join(closes.select("subcategory", F.col("total").alias("_total")), "subcategory", "left")
+        .withColumn("_share", F.coalesce("share", F.lit(0.0)))
+        .withColumn("_total", F.coalesce("_total", F.lit(0)))
+    )
+    current = F.col("period") == F.lit(period)
+    in_period = rint_long(F.col("_total") * F.col("_share")) if as_of.day > SHOW_AFTER_DAY else F.lit(0).cast("long")
+    projected = F.when(current, in_period).otherwise(F.col("actual"))
+    return (
+        rows.withColumn("projected", projected.cast("long"))
+        .groupBy(*K)
+        .agg(
+            F.sum("budget").alias("budget"),
+            F.sum("actual").cast("long").alias("actual"),
+            F.sum("projected").cast("long").alias("projected"),
+        )
+    )
+
+
+def _shown(period: str, as_of: dt.date):
+    return (F.col("period") < F.lit(period)) | (
+        (F.col("period") == F.lit(period)) & F.lit(as_of.day > SHOW_AFTER_DAY)
+    )
+
+
+def variance_detail(alloc: DataFrame, lagged: DataFrame, as_of: dt.date) -> DataFrame:
+    """Remaining quantity, valued gap to budget and relative deviation per key.
+
+    A null factor makes a product 0. Remaining and gaps are shown only for
+    closed periods, and for the current one after day ``SHOW_AFTER_DAY``.
+    """
+    period = period_of(as_of)
+    rows = alloc.join(lagged, K, "left")
+    gap_total = F.coalesce(
+        F.col("conversion") * F.col("unit_value") * (F.col("projected") - F.col("budget")), F.lit(0.0)
+    )
+    shown = _shown(period, as_of)
+    deviation = round_even(F.try_divide(F.col("projected"), F.col("budget")) - F.lit(1.0), 6)
+    return rows.select(
+        *K,
+        "budget",
+        "actual",
+        "projected",
+        F.when(shown, F.col("projected") - F.col("actual")).otherwise(F.lit(0)).cast("long").alias("remaining"),
+        F.when(shown, F.coalesce(F.col("multiplier") * gap_total, F.lit(0.0))).otherwise(F.lit(0.0)).alias("gap"),
+        F.when(shown, gap_total).otherwise(F.lit(0.0)).alias("gap_total"),
+        F.when(F.col("budget") != 0, deviation).alias("deviation"),
+    )
+
+
+def valuation(alloc: DataFrame, lagged: DataFrame, start_period: str, period: str) -> DataFrame:
+    """Money value (conversion x unit value x quantity x multiplier) of actual, projected and budget."""
+    rows = alloc.filter(
+        (F.col("period") >= F.lit(start_period)) & (F.col("period") <= F.lit(period))
+    ).join(lagged, K, "left")
+    factor = F.col("conversion") * F.col("unit_value")
+
+    def value(c: str):
+        return F.coalesce(factor * F.col(c) * F.col("multiplier"), F.lit(0.0))
+
+    return rows.select(
+        *K,
+        value("actual").alias("actual_value"),
+        value("projected").alias("projected_value"),
+        value("budget").alias("budget_value"),
+    )
+
+
 def historical_share(fine: DataFrame, period: str) -> DataFrame:
     """Share of each zone in its subcategory's quantity over periods before ``period``."""
     keys = ["category", "subcategory", "zone", "subzone"]
