@@ -136,12 +136,22 @@ def forecast_backtest(tables: Tables, lo_period: str, hi_period: str,
     )
 
 
-def approx_distinct_services(tables: Tables, as_of: dt.date = DEFAULT_AS_OF, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct services per zone, subzone and period (HyperLogLog++)."""
+# Sketch size: 2^14 buckets, about 0.8 % relative standard error once the sketch leaves
+# its exact small-count modes.
+HLL_LG_K = 14
+
+
+def approx_distinct_services(tables: Tables, as_of: dt.date = DEFAULT_AS_OF, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct services per zone, subzone and period from mergeable HLL sketches.
+
+    Each group keeps one fixed-size sketch, so memory does not grow with the
+    number of services; small groups are counted exactly by the sketch's
+    list and set modes. The sketches can be unioned to roll periods up.
+    """
     cur = facts.current_lines(tables["outpatient_auth"], as_of).withColumn("period", trim_ws("period"))
     rows = cur.dropna(subset=["zone", "subzone", "period", "item_id"])
     return rows.groupBy("zone", "subzone", "period").agg(
-        F.approx_count_distinct("item_id", rsd).cast("long").alias("services")
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_id", lg_k)).cast("long").alias("services")
     )
 
 

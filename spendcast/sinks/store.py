@@ -229,9 +229,8 @@ def export_text(df: DataFrame, warehouse: str, report: str, header: bool = True)
     """Write a presentation CSV, validating the whole payload before the old export is cleared."""
     payload = materialize(text_payload(df))
     path = _path(warehouse, "exports", "text", report)
-    payload.write.mode("overwrite").option("header", header).option("nullValue", "").option(
-        "emptyValue", ""
-    ).csv(path)
+    (payload.write.mode("overwrite").option("header", header).option("nullValue", "")
+     .option("emptyValue", '""').option("quote", '"').option("escape", '"').csv(path))
     return path
 
 
