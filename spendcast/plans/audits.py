@@ -192,3 +192,39 @@ def approx_distinct_services_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Approximate distinct services per zone, subzone and period."""
     return approx_distinct_services(Tables(spark, tables_dir), as_of)
 
+
+
+# Share over budget from which a projected close is flagged.
+DEFAULT_OVERRUN_TOLERANCE = 0.05
+
+
+def budget_overrun_watch(tables: Tables, as_of: dt.date = DEFAULT_AS_OF,
+                         tolerance: float = DEFAULT_OVERRUN_TOLERANCE) -> DataFrame:
+    """Projected month close against the period budget for every daily-projected series.
+
+    One row per outpatient subcategory and for the pharmacy series: the close
+    of the daily projection, the truncated period budget, the overrun (close -
+    budget), their ratio (null without a positive budget) and whether the close
+    exceeds the budget by more than ``tolerance``.
+    """
+    out = OutpatientRun(tables, as_of)
+    out_rows = out.month_end.join(
+        out.outpatient_daily.select("subcategory", "budget").distinct(), "subcategory", "left"
+    ).select(F.lit("outpatient").alias("line"), "subcategory", "close", "budget")
+    ph = PharmacyRun(tables, as_of)
+    ph_rows = ph.pharmacy_daily.groupBy("subcategory").agg(
+        F.max_by("cum_projected", "date").alias("close"), F.max("budget").alias("budget")
+    ).select(F.lit("pharmacy").alias("line"), "subcategory", "close", "budget")
+    rows = out_rows.unionByName(ph_rows)
+    ratio = F.when(F.col("budget") > 0, F.col("close") / F.col("budget"))
+    return rows.select(
+        "line", "subcategory", F.col("close").cast("long").alias("close"), F.col("budget").cast("long").alias("budget"),
+        (F.col("close") - F.col("budget")).cast("long").alias("overrun"),
+        F.round(ratio, 4).alias("close_to_budget"),
+        F.coalesce(ratio > F.lit(1.0 + tolerance), F.lit(False)).alias("over_budget"),
+    )
+
+
+def budget_overrun_watch_report(spark, tables_dir, as_of=DEFAULT_AS_OF, tolerance=DEFAULT_OVERRUN_TOLERANCE):
+    """Series whose projected month close runs over the period budget."""
+    return budget_overrun_watch(Tables(spark, tables_dir), as_of, tolerance)
