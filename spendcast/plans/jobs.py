@@ -27,7 +27,7 @@ from spendcast.plans import benefits, inpatient, pharmacy, quality, supplies
 from spendcast.plans.outpatient import DEFAULT_AS_OF, OutpatientRun
 from spendcast.session import scratch_warehouse
 from spendcast.sinks import store
-from spendcast.sources.tables import Tables, scan_extract
+from spendcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +60,10 @@ def outpatient_job(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """Refresh staged facts, record coverage findings, publish the four outpatient reports."""
     warehouse = warehouse or scratch_warehouse(spark, "outpatient")
     tables = Tables(spark, tables_dir)
-    recent = scan_extract(spark, tables_dir, "outpatient_auth", "recent", as_of)
-    complete = tables["outpatient_auth"]
-    source = recent if store.stage_exists(spark, warehouse, "outpatient_facts") else complete
-    refresh_staged_facts(source, warehouse, "outpatient_facts", as_of,
+    # Lines are made current over the whole extract before the refresh keeps its window:
+    # a revision may move a line's date out of the window, and its older version must not
+    # come back.
+    refresh_staged_facts(tables["outpatient_auth"], warehouse, "outpatient_facts", as_of,
                          lambda df: facts.current_lines(df, as_of).withColumn("period", trim_ws("period")))
     run = OutpatientRun(tables, as_of)
     store.snapshot_write(quality.finding_digest(run), warehouse, "outpatient_findings", as_of)
