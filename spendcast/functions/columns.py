@@ -104,3 +104,16 @@ def is_weekday(c: str | Column) -> Column:
 
 def to_date_lit(d: dt.date) -> Column:
     return F.lit(d).cast("date")
+
+
+# Months back from the current period to the last period treated as closed.
+CLOSED_PERIOD_LAG = 5
+
+
+def run_periods(as_of: dt.date) -> dict[str, str]:
+    """The current, previous and closed (five months back) periods of a run day."""
+    return {
+        "current": period_of(as_of),
+        "previous": previous_period(as_of),
+        "closed": period_of(add_months(as_of.replace(day=1), -CLOSED_PERIOD_LAG)),
+    }

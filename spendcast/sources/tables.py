@@ -177,3 +177,13 @@ def read_header_table(spark: SparkSession, path: str, sep: str = ",") -> DataFra
         .option("multiLine", True)
         .csv(path)
     )
+
+
+def scan_period_range(spark: SparkSession, tables_dir: str, name: str, lo: str, hi: str) -> DataFrame:
+    """Rows of an extract whose trimmed billing period lies in ``[lo, hi]`` (text order), in one scan.
+
+    ``lo == hi`` loads one period; ``lo > hi`` loads nothing; null periods are never loaded.
+    """
+    df = read_table(spark, tables_dir, name)
+    period = trim_ws("period")
+    return df.filter((period >= F.lit(lo)) & (period <= F.lit(hi)))

@@ -113,3 +113,36 @@ def test_day_first_dates_and_rounding(spark):
     assert [r[0] for r in halves.select(C.rint_long("x")).collect()] == [0, 2, 2, -2]
     assert C.add_months(D(2026, 8, 31), -6) == D(2026, 2, 28)
     assert C.previous_period(D(2026, 1, 15)) == "202512"
+
+
+def test_period_helpers(spark):
+    from spendcast.functions.columns import run_periods
+    from spendcast.operators.periods import lookback_filter, period_filter
+
+    assert run_periods(AS_OF) == {"current": "202609", "previous": "202608", "closed": "202604"}
+    df = spark.createDataFrame(
+        [(" 202609", D(2026, 9, 14)), ("202608", D(2026, 8, 16)), ("202604 ", D(2026, 8, 15)), (None, None)],
+        "period string, process_date date",
+    )
+    assert period_filter(df, AS_OF, "current").count() == 1
+    assert period_filter(df, AS_OF, "from_closed").count() == 3
+    assert lookback_filter(df, AS_OF, 30).count() == 2
+
+
+def test_header_table_edge_files(spark, tmp_path):
+    from spendcast.sources.tables import read_header_table
+
+    only_header = tmp_path / "h"
+    only_header.mkdir()
+    (only_header / "part.csv").write_text("row_no,sheet,value_text\n")
+    df = read_header_table(spark, str(only_header))
+    assert df.count() == 0
+    empty = tmp_path / "e"
+    empty.mkdir()
+    (empty / "part.csv").write_text("")
+    assert read_header_table(spark, str(empty)).count() == 0
+    rows = tmp_path / "r"
+    rows.mkdir()
+    (rows / "part.csv").write_text('row_no,sheet,value_text\n7,outpatient,"1,5"\n8,,\n')
+    got = [tuple(r) for r in read_header_table(spark, str(rows)).collect()]
+    assert got[0] == ("7", "outpatient", "1,5") and got[1][0] == "8" and got[1][1] in (None, "")
