@@ -63,9 +63,12 @@ def outpatient_job(spark: SparkSession, tables_dir: str, warehouse: str | None =
     # Lines are made current over the whole extract before the refresh keeps its window:
     # a revision may move a line's date out of the window, and its older version must not
     # come back.
-    refresh_staged_facts(tables["outpatient_auth"], warehouse, "outpatient_facts", as_of,
-                         lambda df: facts.current_lines(df, as_of).withColumn("period", trim_ws("period")))
+    current = store.materialize(
+        facts.current_lines(tables["outpatient_auth"], as_of).withColumn("period", trim_ws("period"))
+    )
+    refresh_staged_facts(current, warehouse, "outpatient_facts", as_of, lambda df: df)
     run = OutpatientRun(tables, as_of)
+    run.current = current
     store.snapshot_write(quality.finding_digest(run), warehouse, "outpatient_findings", as_of)
     reports = [
         ("outpatient_daily", run.outpatient_daily),
