@@ -40,8 +40,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder, so reliable checkpoints and scratch warehouses land on storage
     every executor can reach.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a driver-side context (Spark Connect)
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         base = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{base.rstrip('/')}/spendcast-checkpoints"
         log.warning("spark.checkpoint.dir is unset; using %s", configured)
+    if sc is None:
+        return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
