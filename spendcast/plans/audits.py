@@ -51,9 +51,9 @@ def zone_coverage_audit(tables: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataF
     """Geography with activity but no budget, for outpatient and pharmacy."""
     budget = tables["budget_sheet"]
     run = OutpatientRun(tables, as_of)
-    outpatient = quality.unreferenced_zones(run.mapped, budget.filter(F.col("sheet") == "outpatient"))
+    outpatient = quality.unreferenced_zones(run.fine, budget.filter(F.col("sheet") == "outpatient"))
     pharmacy = quality.unreferenced_zones(
-        PharmacyRun(tables, as_of).feeds, budget.filter(F.col("sheet") == "pharmacy_qty")
+        PharmacyRun(tables, as_of).fine, budget.filter(F.col("sheet") == "pharmacy_qty")
     )
     return outpatient.select(F.lit("outpatient").alias("line"), "*").unionByName(
         pharmacy.select(F.lit("pharmacy").alias("line"), "*")
