@@ -36,7 +36,6 @@ def main(argv: list[str] | None = None) -> int:
         except Exception as e:
             failed = True
             print(f"{name}\tFAILED\t{e}", file=sys.stderr)
-    spark.stop()
     return 1 if failed else 0
 
 
