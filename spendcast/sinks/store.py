@@ -51,7 +51,20 @@ def _path(warehouse: str, *parts: str) -> str:
     return "/".join([warehouse.rstrip("/"), *parts])
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, via the Hadoop file system; None when that cannot be asked."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(conf).exists(p))
+    except Exception:
+        return None
+
+
 def _read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    if _path_exists(spark, path) is False:
+        return None
     try:
         reader = spark.read
         if merge_schema:
