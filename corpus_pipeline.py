@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.llm import leaks, near_dedup, packing, passages, quality
+from spendcast.llm import leaks, near_dedup, packing, passages, text_quality
 from spendcast.session import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.drop_low_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return text_quality.drop_low_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
