@@ -218,6 +218,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     classes = near_duplicate_classes(docs)
     kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("node").alias("kept_node"))
-    keyed = docs.withColumn("kept_node", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    match = keyed["doc_id"].eqNullSafe(kept["class_id"]) & (keyed["kept_node"] == kept["kept_node"])
-    return keyed.join(kept, match, "left_semi").dropDuplicates(["doc_id", "kept_node"]).drop("kept_node")
+    keyed = docs.select("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node"), F.struct("*").alias("row"))
+    match = keyed["doc_id"].eqNullSafe(kept["class_id"]) & (keyed["node"] == kept["kept_node"])
+    return keyed.join(kept, match, "left_semi").dropDuplicates(["doc_id", "node"]).select("row.*")

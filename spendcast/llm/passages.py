@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
@@ -207,10 +207,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spans = repeated_passages(docs).where("not kept").groupBy("doc_id", "text_key").agg(F.collect_list("first_word").alias("firsts"), F.collect_list("n_words").alias("counts"))
     spans = materialize(spans).select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "firsts", "counts")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     joined = keyed.join(spans, keyed["doc_id"].eqNullSafe(spans["cut_id"]) & (keyed["text_key"] == spans["cut_key"]), "left")
-    is_cut: Column = F.col("firsts").isNotNull()
+    is_cut = F.col("firsts").isNotNull()
     cut = joined.withColumn("text", F.when(is_cut, _cut("text", "firsts", "counts")).otherwise(F.col("text"))).where(~is_cut | (F.length("text") > 0))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(is_cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.when(is_cut, F.length("text").cast("long"))}
+    return cut.select(*[F.coalesce(new[c], F.col(f"row.`{c}`")).alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns])
