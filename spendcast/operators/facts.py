@@ -44,13 +44,13 @@ def last_wins(code_maps: DataFrame, kind: str, value_cols: Sequence[str]) -> Dat
     )
 
 
-def map_taxonomy(lines: DataFrame, code_maps: DataFrame) -> DataFrame:
+def map_taxonomy(lines: DataFrame, code_maps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Map source category / subcategory to the budget taxonomy.
 
     The category lookup is keyed by the source category; the subcategory
     lookup by source category and subcategory concatenated with no separator,
     falling back to the category's default subcategory. Unmapped categories
-    are dropped. Matching is exact. Both lookups are tiny sheets that Spark
+    are dropped; columns named in ``keep`` are carried along. Matching is exact. Both lookups are tiny sheets that Spark
     broadcasts after checking their size against the broadcast threshold.
     """
     cats = last_wins(code_maps, "category", ["category", "subcategory"]).select(
@@ -78,6 +78,7 @@ def map_taxonomy(lines: DataFrame, code_maps: DataFrame) -> DataFrame:
             "zone",
             "subzone",
             "qty",
+            *keep,
         )
     )
 

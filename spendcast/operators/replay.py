@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.columns import trim_ws
 from spendcast.operators.calendar import adjust_for_special_days, with_day_flags
-from spendcast.operators.facts import last_wins
+from spendcast.operators.facts import map_taxonomy
 from spendcast.operators.forecast import WINDOW_DAYS
 
 
@@ -36,7 +36,7 @@ def visible_daily_totals(outpatient_auth: DataFrame, code_maps: DataFrame, lo: d
     Only dates in ``[as_of - window_days, as_of]`` are produced, which is all
     the daily projection reads.
     """
-    rows = outpatient_auth.filter(F.col("batch_date") <= F.lit(hi)).dropDuplicates()
+    rows = outpatient_auth.filter(F.col("batch_date") <= F.lit(hi))
     known_from = F.when(
         F.col("process_date").isNotNull(), F.greatest(F.col("batch_date"), F.col("process_date"))
     )
@@ -47,8 +47,8 @@ def visible_daily_totals(outpatient_auth: DataFrame, code_maps: DataFrame, lo: d
     )
     rows = rows.withColumn("_known_from", known_from).withColumn(
         "_next_known", F.min("_known_from").over(later)
-    )
-    mapped = _map_keep(rows, code_maps)
+    ).dropDuplicates()  # after the window: both then need the rows by line id only
+    mapped = map_taxonomy(rows, code_maps, keep=("_known_from", "_next_known"))
     start = F.greatest(F.lit(lo), F.col("_known_from"))
     end = F.least(
         F.lit(hi),
@@ -77,25 +77,6 @@ def visible_daily_totals(outpatient_auth: DataFrame, code_maps: DataFrame, lo: d
     )
 
 
-def _map_keep(rows: DataFrame, code_maps: DataFrame) -> DataFrame:
-    """Taxonomy mapping that keeps the visibility columns of each row."""
-    cats = last_wins(code_maps, "category", ["category", "subcategory"]).select(
-        F.col("source_key").alias("_cat_key"), "category", F.col("subcategory").alias("_default_sub")
-    )
-    subs = last_wins(code_maps, "subcategory", ["subcategory"]).select(
-        F.col("source_key").alias("_sub_key"), F.col("subcategory").alias("_mapped_sub")
-    )
-    return (
-        rows.join(cats, rows["source_category"] == cats["_cat_key"], "inner")
-        .join(subs, F.concat(rows["source_category"], rows["source_subcategory"]) == subs["_sub_key"], "left")
-        .select(
-            "line_id", "batch_date", "process_date", trim_ws("period").alias("period"), "category",
-            F.coalesce("_mapped_sub", "_default_sub").alias("subcategory"), "zone", "subzone", "qty",
-            "_known_from", "_next_known",
-        )
-    )
-
-
 def replay_daily(hist: DataFrame, calendar: DataFrame, budget_by_period: DataFrame,
                  window_days: int = WINDOW_DAYS) -> DataFrame:
     """Daily projection rows per as_of, the same columns as the single-day report plus ``as_of``.

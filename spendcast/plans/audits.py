@@ -63,13 +63,21 @@ def zone_coverage_audit(tables: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataF
 def revision_audit(outpatient_auth: DataFrame) -> DataFrame:
     """Lines delivered in more than one batch, with their first and latest quantities.
 
-    One shuffle by line id serves the duplicate removal and both groupings.
+    Lines with several batches are found from two columns first; only their
+    rows are then compared as a whole. A batch with one row of a line keeps
+    its quantity, null included; several different rows are summed.
     """
+    several = (
+        outpatient_auth.groupBy("line_id")
+        .agg(F.min("batch_date").alias("_first"), F.max("batch_date").alias("_last"))
+        .filter("_first < _last")
+    )
+    total = F.sum(F.coalesce(F.col("qty"), F.lit(0.0)))
     per_batch = (
-        outpatient_auth.repartition("line_id")
+        outpatient_auth.join(several, "line_id", "left_semi")
         .dropDuplicates()
         .groupBy("line_id", "batch_date")
-        .agg(F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty"))
+        .agg(F.when(F.count("*") == 1, F.max("qty")).otherwise(total).alias("qty"))
     )
     lines = per_batch.groupBy("line_id").agg(
         F.count("*").alias("batches"),
@@ -78,7 +86,7 @@ def revision_audit(outpatient_auth: DataFrame) -> DataFrame:
         F.min_by("qty", "batch_date").alias("first_qty"),
         F.max_by("qty", "batch_date").alias("last_qty"),
     )
-    return lines.filter(F.col("batches") > 1).withColumn("changed", F.col("first_qty") != F.col("last_qty"))
+    return lines.filter(F.col("batches") > 1).withColumn("changed", ~F.col("first_qty").eqNullSafe(F.col("last_qty")))
 
 
 def late_arrival_report(outpatient_auth: DataFrame, pharmacy_auth: DataFrame,

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from spendcast.functions.columns import period_of, trim_ws
 from spendcast.operators import facts
 from spendcast.plans import benefits, inpatient, pharmacy, quality, supplies
 from spendcast.plans.outpatient import DEFAULT_AS_OF, OutpatientRun
-from spendcast.session import scratch_warehouse
+from spendcast.session import run_tables, scratch_warehouse
 from spendcast.sinks import store
 from spendcast.sources.tables import Tables
 
@@ -38,23 +39,45 @@ def _manifest(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST)
 
 
-def _publish(df: DataFrame, warehouse: str, report: str, as_of: dt.date, withheld=()) -> tuple[str, int]:
+def _publish(report: str, compute: Callable[[], DataFrame], warehouse: str, as_of: dt.date,
+             withheld=()) -> tuple[str, int]:
+    """Compute and publish one report; an error names it, and reports published before stay."""
     try:
-        row = store.publish_report(df, warehouse, report, as_of, withheld).first()
+        row = store.publish_report(compute(), warehouse, report, as_of, withheld).first()
     except Exception as e:
         raise RuntimeError(f"report {report} failed: {e}") from e
     return report, int(row["row_count"])
 
 
-def refresh_staged_facts(batch_source: DataFrame, warehouse: str, name: str, as_of: dt.date,
-                         make_current: Callable[[DataFrame], DataFrame]) -> dict:
-    """Load a fact table the first time, or refresh its six-month window afterwards."""
-    spark = batch_source.sparkSession
-    if not store.stage_exists(spark, warehouse, name):
-        return {"initial_rows": store.stage_initial(make_current(batch_source), warehouse, name)}
-    return store.stage_refresh_window(make_current(batch_source), warehouse, name, as_of)
+def refresh_staged_facts(lines: DataFrame, warehouse: str, name: str, as_of: dt.date) -> None:
+    """Load a fact table the first time, or refresh its six-month window afterwards.
 
+    Rows without a date are never staged, so a first load and a refresh leave
+    the same table; how many there were is logged.
+    """
+    dated = lines.filter(F.col("process_date").isNotNull())
+    if undated := lines.filter(F.col("process_date").isNull()).count():
+        log.warning("%s: %d rows without a date are not staged", name, undated)
+    if store.stage_exists(lines.sparkSession, warehouse, name):
+        dropped = store.stage_refresh_window(dated, warehouse, name, as_of)["null_date_rows_dropped"]
+        if dropped:
+            log.warning("%s: %d stored rows without a date were dropped", name, dropped)
+    else:
+        store.stage_initial(dated, warehouse, name)
+
+
+def _run_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job whose intermediate tables go when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with run_tables(spark):
+            return job(spark, *args, **options)
 
+    return run
+
+
+@_run_job
 def outpatient_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Refresh staged facts, record coverage findings, publish the four outpatient reports."""
@@ -66,19 +89,20 @@ def outpatient_job(spark: SparkSession, tables_dir: str, warehouse: str | None =
     current = store.materialize(
         facts.current_lines(tables["outpatient_auth"], as_of).withColumn("period", trim_ws("period"))
     )
-    refresh_staged_facts(current, warehouse, "outpatient_facts", as_of, lambda df: df)
+    refresh_staged_facts(current, warehouse, "outpatient_facts", as_of)
     run = OutpatientRun(tables, as_of)
     run.current = current
     store.snapshot_write(quality.finding_digest(run), warehouse, "outpatient_findings", as_of)
     reports = [
-        ("outpatient_daily", run.outpatient_daily),
-        ("outpatient_variance", run.outpatient_variance),
-        ("outpatient_valuation", run.outpatient_valuation()),
-        ("outpatient_other", run.outpatient_other),
+        ("outpatient_daily", lambda: run.outpatient_daily),
+        ("outpatient_variance", lambda: run.outpatient_variance),
+        ("outpatient_valuation", run.outpatient_valuation),
+        ("outpatient_other", lambda: run.outpatient_other),
     ]
-    return _manifest(spark, [_publish(df, warehouse, name, as_of) for name, df in reports])
+    return _manifest(spark, [_publish(name, compute, warehouse, as_of) for name, compute in reports])
 
 
+@_run_job
 def pharmacy_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage both feeds, check zones, publish three pharmacy reports and append the tracker."""
@@ -87,19 +111,16 @@ def pharmacy_job(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     run = pharmacy.PharmacyRun(tables, as_of)
     feeds = store.materialize(run.feeds)
     run.feeds = feeds
-    if store.stage_exists(spark, warehouse, "pharmacy_facts"):
-        store.stage_refresh_window(feeds, warehouse, "pharmacy_facts", as_of)
-    else:
-        store.stage_initial(feeds, warehouse, "pharmacy_facts")
+    refresh_staged_facts(feeds, warehouse, "pharmacy_facts", as_of)
     zones = quality.unreferenced_zones(
         feeds, tables["budget_sheet"].filter(F.col("sheet") == "pharmacy_qty")
     )
     store.snapshot_write(quality.digest("unreferenced_zones", zones, ["zone", "subzone"], "qty"),
                          warehouse, "pharmacy_findings", as_of)
     out = [
-        _publish(run.pharmacy_daily, warehouse, "pharmacy_daily", as_of),
-        _publish(run.pharmacy_quantity, warehouse, "pharmacy_quantity", as_of),
-        _publish(run.pharmacy_amount, warehouse, "pharmacy_amount", as_of),
+        _publish("pharmacy_daily", lambda: run.pharmacy_daily, warehouse, as_of),
+        _publish("pharmacy_quantity", lambda: run.pharmacy_quantity, warehouse, as_of),
+        _publish("pharmacy_amount", lambda: run.pharmacy_amount, warehouse, as_of),
     ]
     tracker = store.materialize(run.pharmacy_amount_tracker)
     store.history_upsert(tracker, warehouse, "pharmacy_amount_tracker", "date", as_of)
@@ -107,6 +128,7 @@ def pharmacy_job(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     return _manifest(spark, out)
 
 
+@_run_job
 def supplies_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Replace three staged tables, then publish the supplies reports in order."""
@@ -120,14 +142,15 @@ def supplies_job(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     notes, _ = store.stage_replace(tables["credit_notes"], warehouse, "credit_notes")
     run = supplies.SuppliesRun(tables, as_of, supplies=sup, daily_supplies=daily, credit_notes=notes)
     out = [
-        _publish(run.supplies_daily, warehouse, "supplies_daily", as_of, withheld=("month_close",)),
-        _publish(run.supplies_summary, warehouse, "supplies_summary", as_of),
-        _publish(run.supplies_wholesale, warehouse, "supplies_wholesale", as_of),
-        _publish(run.credit_notes, warehouse, "supplies_credit_notes", as_of),
+        _publish("supplies_daily", lambda: run.supplies_daily, warehouse, as_of, withheld=("month_close",)),
+        _publish("supplies_summary", lambda: run.supplies_summary, warehouse, as_of),
+        _publish("supplies_wholesale", lambda: run.supplies_wholesale, warehouse, as_of),
+        _publish("supplies_credit_notes", lambda: run.credit_notes, warehouse, as_of),
     ]
     return _manifest(spark, out)
 
 
+@_run_job
 def disability_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage disability orders and publish their summary with trailing means."""
@@ -137,9 +160,10 @@ def disability_job(spark: SparkSession, tables_dir: str, warehouse: str | None =
         tables["benefit_orders"].filter(F.col("benefit_line") == "disability"), warehouse, "disability_orders"
     )
     report = benefits.disability_summary(benefits.benefit_rows(staged, "disability"), tables["code_maps"], as_of)
-    return _manifest(spark, [_publish(report, warehouse, "disability_summary", as_of)])
+    return _manifest(spark, [_publish("disability_summary", lambda: report, warehouse, as_of)])
 
 
+@_run_job
 def prosthetics_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage prosthetics orders and publish their summary with trailing means."""
@@ -149,7 +173,7 @@ def prosthetics_job(spark: SparkSession, tables_dir: str, warehouse: str | None
         tables["benefit_orders"].filter(F.col("benefit_line") == "prosthetics"), warehouse, "prosthetics_orders"
     )
     report = benefits.prosthetics_summary(benefits.benefit_rows(staged, "prosthetics"), as_of)
-    return _manifest(spark, [_publish(report, warehouse, "prosthetics_summary", as_of)])
+    return _manifest(spark, [_publish("prosthetics_summary", lambda: report, warehouse, as_of)])
 
 
 INPATIENT_HISTORY = "inpatient_history"
@@ -164,6 +188,7 @@ def inpatient_history_upsert(monthly: DataFrame, warehouse: str, load_date: dt.d
     store.history_upsert(store.materialize(ordered), warehouse, INPATIENT_HISTORY, "load_date", load_date)
 
 
+@_run_job
 def inpatient_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stage the monthly report, publish stays and surgeries, and append both histories."""
@@ -172,8 +197,8 @@ def inpatient_job(spark: SparkSession, tables_dir: str, warehouse: str | None =
     monthly, _ = store.stage_replace(tables["inpatient_monthly"], warehouse, "inpatient_monthly",
                                      partition_col=None)
     out = [
-        _publish(inpatient.inpatient_stays(monthly), warehouse, "inpatient_stays", as_of),
-        _publish(inpatient.inpatient_surgeries(monthly), warehouse, "inpatient_surgeries", as_of),
+        _publish("inpatient_stays", lambda: inpatient.inpatient_stays(monthly), warehouse, as_of),
+        _publish("inpatient_surgeries", lambda: inpatient.inpatient_surgeries(monthly), warehouse, as_of),
     ]
     inpatient_history_upsert(monthly, warehouse, as_of)
     return _manifest(spark, out)
@@ -200,5 +225,5 @@ def all_lines_daily_run(spark: SparkSession, tables_dir: str, warehouse: str | N
                 rows.append((job, r["report"], r["row_count"]))
         except Exception as e:
             log.error("job %s failed: %s", job, e)
-            rows.append((job, f"{job}_job failed: {str(e)[:200]}", None))
+            rows.append((job, f"{job}_job failed: {e}", None))
     return spark.createDataFrame(rows, "job string, report string, row_count bigint")

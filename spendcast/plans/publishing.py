@@ -49,7 +49,7 @@ def backfill_period_range(spark: SparkSession, tables_dir: str, lo: str = "20260
         "period", trim_ws("period")
     )
     batch = current.filter((F.col("period") >= F.lit(lo)) & (F.col("period") <= F.lit(hi)))
-    return store.stage_period_range(batch, warehouse, "outpatient_by_period", lo, hi)
+    return store.stage_period_range(batch, warehouse, "outpatient_facts", lo, hi)
 
 
 def snapshot_write_report(spark: SparkSession, tables_dir: str,

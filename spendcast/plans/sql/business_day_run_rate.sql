@@ -27,7 +27,7 @@ sbud AS (SELECT row_no, regexp_replace(supply_class, '^\s+|\s+$', '', 'g') AS su
          FROM budget_sheet WHERE sheet = 'supplies'),
 fbud AS (SELECT origin, row_no, supply_class, budget FROM sbud WHERE period = '202609' AND origin IS NOT NULL
          QUALIFY row_number() OVER (PARTITION BY origin ORDER BY row_no) = 1),
-rows_ AS (SELECT date, origin, CAST(amount AS DOUBLE) AS amount, qty FROM data WHERE date IN (SELECT date FROM mdays)
+rows_ AS (SELECT date, origin, CAST(amount AS DOUBLE) AS amount, qty FROM data
           UNION ALL SELECT date, origin, amount, qty FROM fill),
 r2 AS (SELECT r.*, CASE WHEN r.date >= DATE '2026-09-15' THEN coalesce(rt.rate, 0) ELSE 0 END AS forecast,
               (isodow(r.date) <= 5 AND c.date IS NULL) AS biz

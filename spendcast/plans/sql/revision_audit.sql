@@ -1,8 +1,9 @@
 -- Lines delivered in more than one batch with first and latest quantities.
 WITH d AS (SELECT DISTINCT * FROM outpatient_auth),
-pb AS (SELECT line_id, batch_date, sum(coalesce(qty, 0)) AS qty FROM d GROUP BY ALL),
-l AS (SELECT line_id, count(*) AS batches, min(batch_date) AS first_batch, max(batch_date) AS last_batch,
-             arg_min(qty, batch_date) AS first_qty, arg_max(qty, batch_date) AS last_qty
+pb AS (SELECT line_id, batch_date, CASE WHEN count(*) = 1 THEN max(qty) ELSE sum(coalesce(qty, 0)) END AS qty FROM d GROUP BY ALL),
+l AS (SELECT line_id, count(*) AS batches, min(batch_date) AS first_batch, max(batch_date) AS last_batch
       FROM pb GROUP BY line_id)
-SELECT line_id, batches, first_batch, last_batch, first_qty, last_qty, first_qty <> last_qty AS changed
-FROM l WHERE batches > 1
+SELECT l.line_id, batches, first_batch, last_batch, a.qty AS first_qty, z.qty AS last_qty, a.qty IS DISTINCT FROM z.qty AS changed
+FROM l JOIN pb a ON a.line_id = l.line_id AND a.batch_date = first_batch
+       JOIN pb z ON z.line_id = l.line_id AND z.batch_date = last_batch
+WHERE batches > 1

@@ -188,10 +188,7 @@ class SuppliesRun:
 
     @cached_property
     def supplies_daily(self) -> DataFrame:
-        in_month = self.data.join(self.month.select("date"), "date", "inner").withColumn(
-            "amount", F.col("amount").cast("double")
-        )
-        rows = in_month.unionByName(self.fill_empty_days)
+        rows = self.data.withColumn("amount", F.col("amount").cast("double")).unionByName(self.fill_empty_days)
         flagged = with_day_flags(rows, self.calendar).withColumn("_business", is_business_day())
         rated = flagged.join(self.run_rate.select("origin", "rate"), "origin", "left")
         from_as_of = F.col("date") >= F.lit(self.as_of)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import logging
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
+_run_tables: ContextVar[str | None] = ContextVar("run_tables", default=None)
 
 
 def build_session(master: str | None = None, app_name: str = "spendcast", shuffle_partitions: int | None = None) -> SparkSession:
@@ -35,10 +38,9 @@ def build_session(master: str | None = None, app_name: str = "spendcast", shuffl
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under ``spark.sql.warehouse.dir``
-    (the session's shared table storage) is used and set as the checkpoint
-    folder, so reliable checkpoints and scratch warehouses land on storage
-    every executor can reach.
+    When the session names none, a local session uses a folder under
+    ``spark.sql.warehouse.dir``. On a cluster that may be a disk of the driver
+    alone, to which executors cannot write, so an error is raised instead.
     """
     try:
         sc = spark.sparkContext
@@ -49,9 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{base.rstrip('/')}/spendcast-checkpoints"
-        log.warning("spark.checkpoint.dir is unset; using %s", configured)
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/spendcast-checkpoints"
     if sc is None:
         return configured
     sc.setCheckpointDir(configured)
@@ -63,6 +65,26 @@ def scratch_warehouse(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/warehouse/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def run_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that a run materialises in a folder of its own and remove it when the run ends.
+
+    Only for runs whose result does not read those tables. Inside another such
+    run, the outer one keeps and removes them.
+    """
+    if _run_tables.get():
+        yield
+        return
+    folder = f"{checkpoint_root(spark).rstrip('/')}/tables/run-{uuid.uuid4().hex}"
+    token = _run_tables.set(folder)
+    try:
+        yield
+    finally:
+        _run_tables.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute once and cut lineage by writing a Parquet table in the shared checkpoint folder.
 
@@ -72,6 +94,6 @@ def materialize(df: DataFrame) -> DataFrame:
     unpersisted frame computes it twice), and the files outlive any executor.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = f"{_run_tables.get() or checkpoint_root(spark).rstrip('/') + '/tables'}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

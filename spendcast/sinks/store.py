@@ -13,9 +13,10 @@ Replacing data uses Spark's own overwrite modes, scoped as narrowly as the
 operation allows: a whole staged table, one load-date folder, one history
 key, or (with dynamic partition overwrite) only the month partitions a
 refresh touches. Whenever the new content is computed from the table being
-replaced, it is first materialised with a reliable ``checkpoint()`` in the
-shared checkpoint folder, so the overwrite never reads what it deletes and a
-lost executor can recompute from the checkpoint. Re-running any write with
+replaced, it is first written as a table in the shared checkpoint folder, so
+the overwrite never reads what it deletes and a lost executor can recompute
+from that table. What a write replaces as a whole folder (an export, a month
+without rows) is moved to ``replaced/``. Re-running any write with
 the same inputs leaves the same state, which is what makes a stopped daily
 run safe to restart.
 """
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -62,6 +64,31 @@ def _path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
+def _set_aside(spark: SparkSession, warehouse: str, path: str) -> None:
+    """Move a folder of the warehouse, if it exists, to ``replaced/``."""
+    if _path_exists(spark, path):
+        name = path.removeprefix(f"{warehouse.rstrip('/')}/").replace("/", "-")
+        _move(spark, path, _path(warehouse, "replaced", f"{name}-{uuid.uuid4().hex[:12]}"))
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _write_partitions(df: DataFrame, path: str, column: str, mode: str) -> None:
+    """Overwrite a partitioned table: as a whole (``static``) or the partitions in ``df`` (``dynamic``).
+
+    Rows are first gathered by partition, so each has few files; large partitions are split.
+    """
+    rows = df.hint("rebalance", F.col(column))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
+
+
 def _read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     if _path_exists(spark, path) is False:
         return None
@@ -88,10 +115,10 @@ def stage_replace(df: DataFrame, warehouse: str, name: str, partition_col: str =
     """
     path = _path(warehouse, "staged", name)
     out = df.withColumn(part_name, trim_ws(partition_col)) if partition_col else df
-    writer = out.write.mode("overwrite")
     if partition_col:
-        writer = writer.partitionBy(part_name)
-    writer.parquet(path)
+        _write_partitions(out, path, part_name, "static")
+    else:
+        out.write.mode("overwrite").parquet(path)
     back = stage_read(df.sparkSession, warehouse, name, columns=df.columns)
     return back, back.count()
 
@@ -114,7 +141,7 @@ def stage_refresh_window(batch: DataFrame, warehouse: str, name: str, as_of: dt.
 
     The staged table must exist. Only month partitions from the cut-off month
     on are rewritten (dynamic partition overwrite); months the refresh
-    empties, and stored rows with a null date, are cleared. Returns counts:
+    empties, and stored rows with a null date, go. Returns counts:
     batch rows written, stored rows kept in rewritten months, stored rows
     dropped for a null date.
     """
@@ -134,13 +161,10 @@ def stage_refresh_window(batch: DataFrame, warehouse: str, name: str, as_of: dt.
         touched.groupBy("part_month").agg(F.count("*").alias("n"), F.count_if(d.isNull()).alias("null_dates"))
         .join(new_part.groupBy("part_month").agg(F.count("*").alias("m")), "part_month", "full")
     ).collect()
-    (new_part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("part_month").parquet(path))
-    empty = new_part.limit(0).drop("part_month")
+    _write_partitions(new_part, path, "part_month", "dynamic")
     for r in stats:
         if r["m"] is None:
-            month = r["part_month"] if r["part_month"] is not None else "__HIVE_DEFAULT_PARTITION__"
-            empty.write.mode("overwrite").parquet(f"{path}/part_month={month}")
+            _set_aside(spark, warehouse, f"{path}/part_month={_folder_value(r['part_month'])}")
     return {
         "batch_rows": int(sum(r["m"] or 0 for r in stats)),
         "null_date_rows_dropped": int(sum(r["null_dates"] or 0 for r in stats)),
@@ -150,8 +174,7 @@ def stage_refresh_window(batch: DataFrame, warehouse: str, name: str, as_of: dt.
 def stage_initial(df: DataFrame, warehouse: str, name: str, date_col: str = "process_date") -> int:
     """First load of a staged fact table, partitioned by the month of its date."""
     path = _path(warehouse, "staged", name)
-    out = df.withColumn("part_month", F.date_format(F.col(date_col), "yyyyMM"))
-    out.write.mode("overwrite").partitionBy("part_month").parquet(path)
+    _write_partitions(df.withColumn("part_month", F.date_format(F.col(date_col), "yyyyMM")), path, "part_month", "static")
     return stage_read(df.sparkSession, warehouse, name).count()
 
 
@@ -159,26 +182,41 @@ def stage_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
     return _read_parquet(spark, _path(warehouse, "staged", name)) is not None
 
 
-def stage_period_range(batch: DataFrame, warehouse: str, name: str, lo: str, hi: str) -> DataFrame:
+def _folder_value(value: str | None) -> str:
+    """How a partition folder's name writes a value."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else value
+
+
+def stage_period_range(batch: DataFrame, warehouse: str, name: str, lo: str, hi: str,
+                       date_col: str = "process_date") -> DataFrame:
     """Replace the staged rows of billing periods ``lo``..``hi`` with ``batch`` (already limited to them).
 
-    Only those ``part_period`` partitions are rewritten; other periods are untouched.
+    Works on the staged table that the daily refresh keeps. Only partitions
+    that hold rows of those periods, before or after, are rewritten; rows of
+    other periods stay. Without a staged table the batch becomes its first load.
     """
     spark = batch.sparkSession
     path = _path(warehouse, "staged", name)
     existing = _read_parquet(spark, path)
-    have: set = set()
-    if existing is not None and "part_period" in existing.columns:
-        have = {r[0] for r in existing.select(F.col("part_period").cast("string").alias("p")).filter(
-            (F.col("p") >= F.lit(lo)) & (F.col("p") <= F.lit(hi))
-        ).distinct().collect()}
-    out = materialize(batch.withColumn("part_period", trim_ws("period")))
-    now = {r[0] for r in out.select("part_period").distinct().collect()}
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part_period").parquet(path)
-    empty = out.limit(0).drop("part_period")
-    for p in sorted(have - now):
-        empty.write.mode("overwrite").parquet(f"{path}/part_period={p}")
-    return out.drop("part_period")
+    by_period = existing is not None and "part_period" in existing.columns
+    part = "part_period" if by_period else "part_month"
+    value = trim_ws("period") if by_period else F.date_format(F.col(date_col), "yyyyMM")
+    fresh = materialize(batch.withColumn(part, value))
+    if existing is None:
+        _write_partitions(fresh, path, part, "static")
+        return fresh.drop(part)
+    stored = existing.withColumn(part, F.col(part).cast("string"))
+    in_range = F.coalesce(trim_ws("period").between(lo, hi), F.lit(False))
+    touched = {r[0] for r in stored.filter(in_range).select(part).union(fresh.select(part)).distinct().collect()}
+    in_touched = F.col(part).isin(*[p for p in touched if p is not None])
+    if None in touched:
+        in_touched = F.coalesce(in_touched, F.lit(True))
+    rows = materialize(stored.filter(in_touched & ~in_range).unionByName(fresh))
+    left = {r[0] for r in rows.select(part).distinct().collect()}
+    _write_partitions(rows, path, part, "dynamic")
+    for p in touched - left:
+        _set_aside(spark, warehouse, f"{path}/{part}={_folder_value(p)}")
+    return fresh.drop(part)
 
 
 # -- snapshots and histories ------------------------------------------------
@@ -239,19 +277,37 @@ def text_payload(df: DataFrame) -> DataFrame:
 
 
 def export_text(df: DataFrame, warehouse: str, report: str, header: bool = True) -> str:
-    """Write a presentation CSV, validating the whole payload before the old export is cleared."""
+    """Write a presentation CSV; the old export stays until the new one is complete.
+
+    The first part file holds the header line alone, so the part files in
+    order make one text with one header.
+    """
+    spark = df.sparkSession
     payload = materialize(text_payload(df))
+    if header:
+        names = spark.range(1).coalesce(1).select(*[F.lit(c).alias(c) for c in payload.columns])
+        payload = names.union(payload)
     path = _path(warehouse, "exports", "text", report)
-    (payload.write.mode("overwrite").option("header", header).option("nullValue", "")
-     .option("emptyValue", '""').option("quote", '"').option("escape", '"').csv(path))
+    new = _path(warehouse, "exports", "unfinished", f"{report}-{uuid.uuid4().hex[:12]}")
+    (payload.write.option("header", False).option("nullValue", "").option("emptyValue", '""')
+     .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(new))
+    _set_aside(spark, warehouse, path)
+    _move(spark, new, path)
     return path
 
 
 def read_text_export(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    return (
-        spark.read.option("header", header).option("inferSchema", False).option("multiLine", True)
-        .option("escape", '"').csv(path)
+    """The rows of a text export, every value as text; columns are named by its header line, if it has one."""
+    reader = (
+        spark.read.option("header", False).option("inferSchema", False).option("multiLine", True)
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
+    rows = reader.csv(path)
+    if not header:
+        return rows
+    names = list(reader.csv(f"{path}/part-00000-*").first())
+    return rows.filter(~F.col("_metadata.file_name").startswith("part-00000-")).toDF(*names)
 
 
 def typed_frame(df: DataFrame) -> DataFrame:

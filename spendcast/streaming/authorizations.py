@@ -12,9 +12,10 @@ however late it comes.
 
 Daily totals per (date, category, subcategory) are then recomputed for
 every date a touched line had before or has after the merge, so revisions
-move quantity between days. Both writes are idempotent: if a micro-batch is
-replayed after a failure (the checkpoint gives at-least-once delivery), the
-merge yields the same rows again. Progress lives in the stream checkpoint,
+move quantity between days. Those dates are written under the batch's id
+before the lines are: once the lines are merged their earlier dates are gone,
+and a batch replayed after a stop between the two writes must still correct
+them. Progress lives in the stream checkpoint,
 so a restart neither loses nor repeats batches.
 """
 
@@ -58,6 +59,7 @@ class AuthorizationStreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        saved = f"{self.warehouse}/staged/{self.name}_changed_dates/batch={batch_id}"
         incoming = batch.withColumn("part_bucket", _bucket(self.buckets))
         touched = incoming.select("part_bucket").distinct()
         existing = self._read_staged(spark)
@@ -73,7 +75,10 @@ class AuthorizationStreamSink:
         affected = incoming.select("process_date")
         if old_dates is not None:
             affected = affected.unionByName(old_dates)
-        affected = store.materialize(affected.distinct())
+        if store._path_exists(spark, f"{saved}/_SUCCESS"):
+            affected = affected.unionByName(store.materialize(spark.read.parquet(saved)))
+        affected.distinct().write.mode("overwrite").parquet(saved)
+        affected = spark.read.parquet(saved)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part_bucket").parquet(self.staged_path))
         if self.code_maps is not None:
@@ -97,9 +102,8 @@ class AuthorizationStreamSink:
         have = {r[0] for r in totals.select("part_date").distinct().collect()}
         gone = [r[0] for r in affected.filter(F.col("process_date").isNotNull()).collect()
                 if r[0].isoformat() not in have]
-        empty = totals.limit(0).drop("part_date")
         for d in gone:
-            empty.write.mode("overwrite").parquet(f"{self.totals_path}/part_date={d.isoformat()}")
+            store._set_aside(spark, self.warehouse, f"{self.totals_path}/part_date={d.isoformat()}")
 
     def staged(self, spark: SparkSession) -> DataFrame:
         df = self._read_staged(spark)
