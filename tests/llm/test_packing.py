@@ -26,7 +26,7 @@ def test_pieces_make_up_the_documents_and_fill_sequences(spark, odd):
     assert ids == {i: [*x, 1] for i, x in enumerate(library_ids(texts))}
     for _, p in pieces.sort_values("offset").groupby("sequence_id"):
         assert p["offset"].tolist() == [0, *p["length"].cumsum()[:-1]] and p["length"].sum() <= 2048
-    assert pieces["length"].sum() / (2048 * pieces["sequence_id"].nunique()) > 0.98
+    assert pieces["sequence_id"].nunique() <= 11 / 9 * pieces["length"].sum() / 2048 + 3  # the method's bound, for each of 3 groups
     got = packing.pack_documents(odd).toPandas()
     lengths = defaultdict(int)
     for d, n in zip(got["doc_id"].fillna(-1), got["length"], strict=True):
@@ -34,6 +34,11 @@ def test_pieces_make_up_the_documents_and_fill_sequences(spark, odd):
     assert (lengths[1], lengths[2], lengths[3]) == (1, 1, 1) and lengths[5] == 2 * 4
 
 
+def test_real_lengths_leave_little_padding(spark, sf01):
+    lengths = packing.packing_report(spark, sf01).groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
+    assert lengths.sum() / (2048 * len(lengths)) > 0.99
+
+
 def test_an_empty_table_has_no_pieces(nothing):
     assert packing.pack_documents(nothing).collect() == []
 
