@@ -5,6 +5,7 @@ late deliveries, projection drift, forecast backtest and distinct services.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -236,3 +237,21 @@ def budget_overrun_watch(tables: Tables, as_of: dt.date = DEFAULT_AS_OF,
 def budget_overrun_watch_report(spark, tables_dir, as_of=DEFAULT_AS_OF, tolerance=DEFAULT_OVERRUN_TOLERANCE):
     """Series whose projected month close runs over the period budget."""
     return budget_overrun_watch(Tables(spark, tables_dir), as_of, tolerance)
+
+
+def zone_reference_audit_report(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Zones with activity that a reference table of their reports lacks, with the quantity at stake."""
+    tables = Tables(spark, tables_dir)
+    outpatient, pharmacy = OutpatientRun(tables, as_of).fine, PharmacyRun(tables, as_of).fine
+    budget, rates = tables["budget_sheet"], tables["rate_sheets_wide"]
+    checks = [
+        ("outpatient", "budget", outpatient, budget.filter(F.col("sheet") == "outpatient")),
+        ("outpatient", "rate_card", outpatient, rates.filter(F.col("sheet") == "unit_value")),
+        ("pharmacy", "quantity_budget", pharmacy, budget.filter(F.col("sheet") == "pharmacy_qty")),
+        ("pharmacy", "amount_budget", pharmacy, budget.filter(F.col("sheet") == "pharmacy_amount")),
+    ]
+    found = [
+        quality.unreferenced_zones(facts, known).select(F.lit(line).alias("line"), F.lit(name).alias("reference"), "zone", "subzone", "qty")
+        for line, name, facts, known in checks
+    ]
+    return reduce(DataFrame.unionByName, found)

@@ -262,6 +262,32 @@ class SuppliesRun:
         )
 
 
+def creditor_concentration(supply_auth: DataFrame) -> DataFrame:
+    """Each creditor's amount in a period, its share of the period's total, and its position by amount.
+
+    Lines without a creditor form a row of their own. Shares are null where
+    the period's total is not positive; equal amounts share a position.
+    """
+    lines = supply_auth.dropDuplicates().withColumn("period", trim_ws("period")).withColumn("creditor_id", trim_ws("creditor_id"))
+    sums = lines.filter(F.col("period").isNotNull()).groupBy("period", "creditor_id").agg(
+        F.max(F.when(F.col("creditor_id").isNotNull(), F.col("creditor_desc"))).alias("creditor_desc"),
+        F.sum(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))).alias("total"),
+    )
+    by_amount = Window.partitionBy("period").orderBy(F.desc("total"))
+    up_to_equal = by_amount.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.sum("total").over(Window.partitionBy("period")).cast("double")
+
+    def share(amount):
+        return F.when(whole > 0, amount.cast("double") / whole)
+
+    return sums.select(
+        "period", "creditor_id", "creditor_desc", F.col("total").cast("double").alias("amount"),
+        share(F.col("total")).alias("share"),
+        F.rank().over(by_amount).cast("long").alias("position"),
+        share(F.sum("total").over(up_to_equal)).alias("cum_share"),
+    )
+
+
 def _run(spark, tables_dir, as_of):
     return SuppliesRun(Tables(spark, tables_dir), as_of)
 
@@ -316,3 +342,8 @@ def supplies_wholesale_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
 def supplies_credit_notes_report(spark, tables_dir):
     """Cleaned credit-note detail."""
     return supplies_credit_notes(Tables(spark, tables_dir)["credit_notes"])
+
+
+def creditor_concentration_report(spark, tables_dir):
+    """Dependence on single suppliers: share of supplies amount per creditor and period."""
+    return creditor_concentration(Tables(spark, tables_dir)["supply_auth"])
