@@ -1,22 +1,23 @@
 """Keep staged outpatient facts and their daily totals current from a stream of extract batches.
 
-Each micro-batch is merged into a staged table bucketed by a hash of the
-line id: only buckets holding an incoming line are read and rewritten
-(dynamic partition overwrite), so a micro-batch costs in proportion to the
-lines it touches, not to the table. Within the touched buckets the merge
-keeps, per line id, the rows of its latest batch date and drops repeated
-rows; this is the same rule as the batch "current lines" operator, so the
-result does not depend on how batches are split into micro-batches or in
-which order they arrive, and a revised line replaces its earlier version
-however late it comes.
-
-Daily totals per (date, category, subcategory) are then recomputed for
-every date a touched line had before or has after the merge, so revisions
-move quantity between days. Those dates are written under the batch's id
-before the lines are: once the lines are merged their earlier dates are gone,
-and a batch replayed after a stop between the two writes must still correct
-them. Progress lives in the stream checkpoint,
-so a restart neither loses nor repeats batches.
+Each micro-batch is appended to a log of lines in a folder named for its
+number, so it writes its own rows and nothing else. The latest version of
+each line is found on reading, by the same rule as the batch "current lines"
+operator: the result does not depend on how the extract is split into
+micro-batches, and a revised line replaces its earlier version however late
+it comes. ``compact`` folds the log into one table now and then, which keeps
+reads cheap.
+
+Daily totals are kept as changes: what a micro-batch takes away from the days
+of its lines' earlier versions and adds to those of the new ones. Only earlier
+rows of the lines in the micro-batch are looked up; the compacted table is
+sorted by line id, so Parquet statistics skip what lies outside their range.
+
+Both folders of a micro-batch depend on its rows and on earlier micro-batches
+alone. One that is replayed after a stop writes the same folders again, so
+nothing is lost or counted twice. The warehouse and the stream's checkpoint
+belong together: a new checkpoint numbers micro-batches from 0 again and needs
+a new ``name``.
 """
 
 from __future__ import annotations
@@ -28,94 +29,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.operators import facts
+from spendcast.session import run_tables
 from spendcast.sinks import store
 
-# Hash buckets of the stream-staged table; size so one bucket stays well under a task's memory.
-DEFAULT_BUCKETS = 64
 FAR_FUTURE = dt.date(9999, 12, 31)
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("line_id"), F.lit(buckets)).cast("int")
+SERIES = ("process_date", "source_category", "source_subcategory")
 
 
 class AuthorizationStreamSink:
-    """``foreachBatch`` handler merging extract batches into staged facts and daily totals."""
+    """``foreachBatch`` handler that logs extract batches and, given ``code_maps``, changes of daily totals."""
 
-    def __init__(self, warehouse: str, name: str = "outpatient_stream",
-                 code_maps: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS):
-        self.warehouse = warehouse.rstrip("/")
-        self.name = name
+    def __init__(self, warehouse: str, name: str = "outpatient_stream", code_maps: DataFrame | None = None):
+        folder = f"{warehouse.rstrip('/')}/staged/{name}"
+        self.log_path, self.compacted_path, self.changes_path = f"{folder}/log", f"{folder}/compacted", f"{folder}/changes"
         self.code_maps = code_maps
-        self.buckets = buckets
-
-    @property
-    def staged_path(self) -> str:
-        return f"{self.warehouse}/staged/{self.name}"
-
-    @property
-    def totals_path(self) -> str:
-        return f"{self.warehouse}/staged/{self.name}_daily_totals"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        saved = f"{self.warehouse}/staged/{self.name}_changed_dates/batch={batch_id}"
-        incoming = batch.withColumn("part_bucket", _bucket(self.buckets))
-        touched = incoming.select("part_bucket").distinct()
-        existing = self._read_staged(spark)
-        if existing is not None:
-            old = existing.join(F.broadcast(touched), "part_bucket", "left_semi")
-            old_dates = old.join(incoming.select("line_id").distinct(), "line_id", "left_semi").select("process_date")
-        else:
-            old = None
-            old_dates = None
-        union = incoming if old is None else old.unionByName(incoming)
-        merged = store.materialize(facts.current_lines(union.drop("part_bucket"), FAR_FUTURE)
-                                   .withColumn("part_bucket", _bucket(self.buckets)))
-        affected = incoming.select("process_date")
-        if old_dates is not None:
-            affected = affected.unionByName(old_dates)
-        if store._path_exists(spark, f"{saved}/_SUCCESS"):
-            affected = affected.unionByName(store.materialize(spark.read.parquet(saved)))
-        affected.distinct().write.mode("overwrite").parquet(saved)
-        affected = spark.read.parquet(saved)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part_bucket").parquet(self.staged_path))
+        own = f"{self.log_path}/micro_batch={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
         if self.code_maps is not None:
-            self._refresh_totals(spark, affected)
-
-    def _read_staged(self, spark: SparkSession) -> DataFrame | None:
-        return store._read_parquet(spark, self.staged_path)
-
-    def _refresh_totals(self, spark: SparkSession, affected: DataFrame) -> None:
-        staged = self._read_staged(spark).drop("part_bucket")
-        lines = staged.join(F.broadcast(affected), "process_date", "left_semi")
-        mapped = facts.map_taxonomy(lines, self.code_maps)
-        totals = store.materialize(
-            mapped.dropna(subset=["process_date", "category", "subcategory"])
-            .groupBy(F.col("process_date").alias("date"), "category", "subcategory")
-            .agg(F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty"))
-            .withColumn("part_date", F.col("date").cast("string"))
+            with run_tables(spark):
+                self._write_changes(spark.read.schema(batch.schema).parquet(own), batch_id)
+
+    def _write_changes(self, incoming: DataFrame, batch_id: int) -> None:
+        """Write the lines and quantity that a micro-batch adds to or takes from each day and source series."""
+        spark = incoming.sparkSession
+        after, earlier = incoming, self._logged(spark, batch_id)
+        if earlier is not None:
+            low, high = incoming.agg(F.min("line_id"), F.max("line_id")).first()
+            ids = incoming.select(F.col("line_id").alias("incoming_id")).distinct()
+            near = earlier.where(F.col("line_id").isNull() | F.col("line_id").between(low, high))
+            found = near.join(ids, F.col("line_id").eqNullSafe(F.col("incoming_id")), "left_semi")
+            before = store.materialize(facts.current_lines(found, FAR_FUTURE))
+            after = before.unionByName(incoming)
+        signed = facts.current_lines(after, FAR_FUTURE).select(*SERIES, "qty", F.lit(1).alias("sign"))
+        if earlier is not None:
+            signed = signed.unionByName(before.select(*SERIES, "qty", F.lit(-1).alias("sign")))
+        changes = signed.groupBy(*SERIES).agg(
+            F.sum("sign").alias("lines"), F.sum(F.col("sign") * F.coalesce("qty", F.lit(0.0))).alias("qty")
         )
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part_date").parquet(self.totals_path))
-        have = {r[0] for r in totals.select("part_date").distinct().collect()}
-        gone = [r[0] for r in affected.filter(F.col("process_date").isNotNull()).collect()
-                if r[0].isoformat() not in have]
-        for d in gone:
-            store._set_aside(spark, self.warehouse, f"{self.totals_path}/part_date={d.isoformat()}")
+        changes.where("lines != 0 or qty != 0").write.mode("overwrite").parquet(f"{self.changes_path}/micro_batch={batch_id}")
+
+    def _compacted(self, spark: SparkSession) -> list[int]:
+        """Numbers of the micro-batches up to which a complete compacted table exists."""
+        if not store._path_exists(spark, self.compacted_path):
+            return []
+        root = spark._jvm.org.apache.hadoop.fs.Path(self.compacted_path)
+        folders = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+        names = [f.getPath().getName() for f in folders]
+        return [int(n.split("=")[1]) for n in names if store._path_exists(spark, f"{self.compacted_path}/{n}/_SUCCESS")]
+
+    def _logged(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Rows of all micro-batches, or of those numbered below ``before``; None if there are none."""
+        log = store._read_parquet(spark, self.log_path)
+        if log is None or before == 0:
+            return None
+        if before is not None:
+            log = log.where(F.col("micro_batch") < before)
+        usable = [n for n in self._compacted(spark) if before is None or n < before]
+        if not usable:
+            return log.drop("micro_batch")
+        newer = log.where(F.col("micro_batch") > max(usable)).drop("micro_batch")
+        return spark.read.parquet(f"{self.compacted_path}/upto={max(usable)}").unionByName(newer)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current lines as one table, sorted by line id, that later reads start from.
+
+        Run it on a schedule, between runs of the stream. Folders that it makes
+        unnecessary stay until they are cleared by the warehouse's own rules.
+        """
+        log = store._read_parquet(spark, self.log_path)
+        last = log.agg(F.max("micro_batch")).first()[0] if log is not None else None
+        if last is not None and last not in self._compacted(spark):
+            lines = facts.current_lines(self._logged(spark, last + 1), FAR_FUTURE)
+            lines.repartitionByRange("line_id").sortWithinPartitions("line_id").write.mode("overwrite").parquet(f"{self.compacted_path}/upto={last}")
 
     def staged(self, spark: SparkSession) -> DataFrame:
-        df = self._read_staged(spark)
-        if df is None:
-            raise store.StageNotLoadedError(f"stream-staged table '{self.name}' has no data yet")
-        return df.drop("part_bucket")
+        """The current lines over everything that has arrived."""
+        lines = self._logged(spark)
+        if lines is None:
+            raise store.StageNotLoadedError(f"no data has arrived yet in {self.log_path}")
+        return facts.current_lines(lines, FAR_FUTURE)
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
-        df = store._read_parquet(spark, self.totals_path)
-        if df is None:
+        """Quantity per date, category and subcategory over the current lines."""
+        changes = store._read_parquet(spark, self.changes_path)
+        if changes is None:
             return spark.createDataFrame([], "date date, category string, subcategory string, qty double")
-        return df.select("date", "category", "subcategory", "qty")
+        series = changes.groupBy(*SERIES).agg(F.sum("lines").alias("lines"), F.sum("qty").alias("qty")).where("lines > 0")
+        unused = {c: F.lit(None).cast("string") for c in ("line_id", "batch_date", "period", "zone", "subzone")}
+        mapped = facts.map_taxonomy(series.withColumns(unused), self.code_maps)
+        keys = [F.col("process_date").alias("date"), "category", "subcategory"]
+        return mapped.dropna(subset=["process_date", "category", "subcategory"]).groupBy(*keys).agg(F.sum("qty").alias("qty"))
 
 
 def start(stream: DataFrame, sink: AuthorizationStreamSink, checkpoint_location: str,

@@ -77,17 +77,34 @@ def test_text_export_keeps_spaces_has_one_header_and_survives_a_failure(spark, w
 
 def test_stream_batch_replayed_after_a_stop_moves_quantity_between_days(spark, warehouse, monkeypatch):
     maps = spark.createDataFrame([(1, "category", "SRC", "C", "S", None)], "row_no long, map_kind string, source_key string, category string, subcategory string, item_desc string")
-    sink = AuthorizationStreamSink(warehouse, code_maps=maps, buckets=2)
+    sink = AuthorizationStreamSink(warehouse, code_maps=maps)
     sink(spark.createDataFrame([fact(1, D(2026, 9, 1), 10.0)], FACTS), 0)
     revised = spark.createDataFrame([fact(1, D(2026, 9, 2), 7.0, batch=D(2026, 9, 5))], FACTS)
     with monkeypatch.context() as stop:
-        stop.setattr(AuthorizationStreamSink, "_refresh_totals", lambda *_: 1 / 0)
+        stop.setattr(AuthorizationStreamSink, "_write_changes", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             sink(revised, 1)
     sink(revised, 1)
     assert [tuple(r) for r in sink.daily_totals(spark).collect()] == [(D(2026, 9, 2), "C", "S", 7.0)]
 
 
+def test_small_stream_batch_writes_only_its_own_rows(spark, warehouse):
+    maps = spark.createDataFrame([(1, "category", "SRC", "C", "S", None)], "row_no long, map_kind string, source_key string, category string, subcategory string, item_desc string")
+    sink = AuthorizationStreamSink(warehouse, code_maps=maps)
+    sink(spark.createDataFrame([fact(i, D(2026, 9, 1 + i % 9)) for i in range(500)] + [fact(None, D(2026, 9, 1)), fact(600, None)], FACTS), 0)
+    revised = spark.createDataFrame([fact(7, D(2026, 9, 20), 5.0, batch=D(2026, 9, 20)), fact(None, D(2026, 9, 21), 2.0, batch=D(2026, 9, 20))], FACTS)
+    states = []
+    for _ in range(2):
+        sink(revised, 1)
+        totals = {r["date"].day: r["qty"] for r in sink.daily_totals(spark).collect()}
+        states.append((totals, sorted(map(str, sink.staged(spark).collect()))))
+        sink.compact(spark)
+    assert states[0] == states[1] and len(states[0][1]) == 502
+    assert totals[20] == 5 and totals[21] == 2 and totals[8] == 54 and totals[1] == 56
+    assert spark.read.parquet(f"{sink.log_path}/micro_batch=1").count() == 2
+    assert spark.read.parquet(f"{sink.changes_path}/micro_batch=1").count() == 4
+
+
 def test_supplies_of_the_period_count_whatever_month_they_are_dated_in(spark, tmp_path):
     supply = [(i, day, "202609", "OTHER", "Outpatient", "1", "made-up supplier", 1.0, Decimal(100)) for i, day in enumerate([D(2026, 8, 31), D(2026, 9, 1), D(2026, 9, 2)])]
     run = SuppliesRun(Tables(spark, write_tables(spark, str(tmp_path), {"supply_auth": supply})), D(2026, 9, 15))

@@ -24,11 +24,12 @@ def test_stream_merge_equals_batch_current_lines(spark, sf001, tmp_path):
     dates = sorted(r[0] for r in raw.select("batch_date").distinct().collect())
     cut = dates[len(dates) // 2]
     src, wh = str(tmp_path / "source"), str(tmp_path / "wh")
-    sink = AuthorizationStreamSink(wh, code_maps=t["code_maps"], buckets=8)
+    sink = AuthorizationStreamSink(wh, code_maps=t["code_maps"])
     for part in (raw.filter(F.col("batch_date") <= cut), raw.filter(F.col("batch_date") > cut)):
         part.repartition(3).write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema_of("outpatient_auth")).option("maxFilesPerTrigger", 2).parquet(src)
         start(stream, sink, str(tmp_path / "ckpt")).awaitTermination()
+        sink.compact(spark)
     expected = facts.current_lines(raw, dates[-1])
     assert_same_rows([tuple(r) for r in sink.staged(spark).collect()],
                      [tuple(r) for r in expected.collect()], raw.columns)
