@@ -107,8 +107,8 @@ def _candidates(batches: Iterator[pd.DataFrame], least_equal: int) -> Iterator[p
     """Candidate pairs of a partition sorted by (bucket, sketch).
 
     Each text is paired with the first of its bucket and with its neighbour in
-    the order of the sketches. Rows without ``b`` are the firsts of the
-    partition's outer buckets, which may go on in the next partition.
+    the order of the sketches. Rows without ``b`` are the partition's last row
+    and the firsts of its outer buckets, which may go on in the next partition.
     """
     if not (parts := [x for x in batches if len(x)]):
         return
@@ -125,7 +125,7 @@ def _candidates(batches: Iterator[pd.DataFrame], least_equal: int) -> Iterator[p
     pairs = pairs[pairs["a"] != pairs["b"]].drop_duplicates()
     swap = pairs["a"] > pairs["b"]
     yield pd.DataFrame({"a": pairs["a"].where(~swap, pairs["b"]), "b": pairs["b"].where(~swap, pairs["a"]), "bucket": 0, "sketch": None})
-    outer = pdf.iloc[np.unique(first[[0, n - 1]])]
+    outer = pdf.iloc[np.unique([0, first[n - 1], n - 1])]
     yield pd.DataFrame({"a": outer["node"], "b": None, "bucket": outer["bucket"], "sketch": outer["sketch"]})
 
 
@@ -142,10 +142,10 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     least = int(width * SIMILARITY * 0.6)
     schema = "a binary, b binary, bucket long, sketch binary"
     parts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = rows.repartitionByRange(int(parts), "bucket", "sketch", "node").sortWithinPartitions("bucket", "sketch")
+    ranged = rows.repartitionByRange(int(parts), "bucket", "sketch", "node").sortWithinPartitions("bucket", "sketch", "node")
     found = materialize(ranged.mapInPandas(lambda batches: _candidates(batches, least), schema))
     firsts = found.where("b is null").select("bucket", "sketch", F.col("a").alias("node"))
-    across = firsts.coalesce(1).sortWithinPartitions("bucket", "sketch").mapInPandas(lambda batches: _candidates(batches, least), schema)
+    across = firsts.coalesce(1).sortWithinPartitions("bucket", "sketch", "node").mapInPandas(lambda batches: _candidates(batches, least), schema)
     return found.union(across).where("b is not null").select("a", "b").distinct()
 
 

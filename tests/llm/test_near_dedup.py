@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 from spendcast.llm import near_dedup
 from spendcast.llm.components import connected_components
@@ -61,3 +62,13 @@ def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (None, 3)], "a long, b long")
     got = {r["node"]: r["label"] for r in connected_components(links).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_neighbours_in_two_partitions_become_a_pair():
+    """The first text of a bucket is unlike the others; the last one lies in the next partition."""
+    rows = [(1, b"\x00" * 4, b"x"), (1, b"\x07" * 4, b"y"), (1, b"\x07" * 4, b"z")]
+    table = pd.DataFrame(rows, columns=["bucket", "sketch", "node"])
+    parts = [pd.concat(near_dedup._candidates(iter([part]), 3)) for part in (table[:2], table[2:])]
+    outer = pd.concat(parts).query("b.isnull()").rename(columns={"a": "node"})[["bucket", "sketch", "node"]]
+    across = pd.concat(near_dedup._candidates(iter([outer]), 3)).dropna(subset=["b"])
+    assert list(zip(across["a"], across["b"], strict=True)) == [(b"y", b"z")]
