@@ -9,7 +9,7 @@ import pytest
 
 from spendcast.functions import columns as C
 from spendcast.plans import benefits, pharmacy, supplies
-from spendcast.sources.tables import Tables
+from spendcast.sources.tables import Tables, scan_extract
 from tests.minidata import write_tables
 
 D = dt.date
@@ -146,3 +146,14 @@ def test_header_table_edge_files(spark, tmp_path):
     (rows / "part.csv").write_text('row_no,sheet,value_text\n7,outpatient,"1,5"\n8,,\n')
     got = [tuple(r) for r in read_header_table(spark, str(rows)).collect()]
     assert got[0] == ("7", "outpatient", "1,5") and got[1][0] == "8" and got[1][1] in (None, "")
+
+
+def test_recent_extract_keeps_six_months_known_by_the_date(spark, tmp_path):
+    def line(line_id, day, batch=D(2026, 9, 15)):
+        return (line_id, batch, day, "202609", "SRC", "SUB", "Z", "Z1", "I1", "made-up service", 1.0)
+
+    lines = [line(1, D(2026, 3, 14)), line(2, D(2026, 3, 15)), line(3, None), line(4, D(2026, 9, 1), D(2026, 9, 16)), line(5, D(2026, 9, 20))]
+    folder = write_tables(spark, str(tmp_path), {"outpatient_auth": lines})
+    recent = scan_extract(spark, folder, mode="recent", as_of=D(2026, 9, 15))
+    assert sorted(r["line_id"] for r in recent.collect()) == [2, 5]
+    assert scan_extract(spark, folder, mode="complete").count() == 5
