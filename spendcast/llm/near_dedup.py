@@ -107,26 +107,33 @@ def _candidates(batches: Iterator[pd.DataFrame], least_equal: int) -> Iterator[p
     """Candidate pairs of a partition sorted by (bucket, sketch).
 
     Each text is paired with the first of its bucket and with its neighbour in
-    the order of the sketches. Rows without ``b`` are the partition's last row
-    and the firsts of its outer buckets, which may go on in the next partition.
+    the order of the sketches. Only those two rows are carried from batch to
+    batch, so memory does not grow with the partition. Rows without ``b`` are
+    the partition's last row and the firsts of its outer buckets, which may go
+    on in the next partition.
     """
-    if not (parts := [x for x in batches if len(x)]):
-        return
-    pdf = pd.concat(parts, ignore_index=True)
-    bucket, n = pdf["bucket"].to_numpy(), len(pdf)
-    sketch = np.frombuffer(b"".join(pdf["sketch"]), np.uint8).reshape(n, -1)
-    new = np.r_[True, bucket[1:] != bucket[:-1]]
-    first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    rows = np.flatnonzero(~new)
-    left, right = np.r_[first[rows], rows - 1], np.r_[rows, rows]
-    keep = (sketch[left] == sketch[right]).sum(axis=1) >= least_equal
-    node = pdf["node"].to_numpy()
-    pairs = pd.DataFrame({"a": node[left[keep]], "b": node[right[keep]]})
-    pairs = pairs[pairs["a"] != pairs["b"]].drop_duplicates()
-    swap = pairs["a"] > pairs["b"]
-    yield pd.DataFrame({"a": pairs["a"].where(~swap, pairs["b"]), "b": pairs["b"].where(~swap, pairs["a"]), "bucket": 0, "sketch": None})
-    outer = pdf.iloc[np.unique([0, first[n - 1], n - 1])]
-    yield pd.DataFrame({"a": outer["node"], "b": None, "bucket": outer["bucket"], "sketch": outer["sketch"]})
+    outer = carried = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        pdf = pd.concat([carried, batch], ignore_index=True) if carried is not None else batch
+        bucket, n = pdf["bucket"].to_numpy(), len(pdf)
+        sketch = np.frombuffer(b"".join(pdf["sketch"]), np.uint8).reshape(n, -1)
+        new = np.r_[True, bucket[1:] != bucket[:-1]]
+        first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+        rows = np.flatnonzero(~new)
+        left, right = np.r_[first[rows], rows - 1], np.r_[rows, rows]
+        keep = (sketch[left] == sketch[right]).sum(axis=1) >= least_equal
+        node = pdf["node"].to_numpy()
+        pairs = pd.DataFrame({"a": node[left[keep]], "b": node[right[keep]]})
+        pairs = pairs[pairs["a"] != pairs["b"]].drop_duplicates()
+        swap = pairs["a"] > pairs["b"]
+        yield pd.DataFrame({"a": pairs["a"].where(~swap, pairs["b"]), "b": pairs["b"].where(~swap, pairs["a"]), "bucket": 0, "sketch": None})
+        outer = pdf.iloc[:1] if outer is None else outer
+        carried = pdf.iloc[np.unique([first[n - 1], n - 1])]
+    if outer is not None:
+        outer = pd.concat([outer, carried]).drop_duplicates(["bucket", "node"])
+        yield pd.DataFrame({"a": outer["node"], "b": None, "bucket": outer["bucket"], "sketch": outer["sketch"]})
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:

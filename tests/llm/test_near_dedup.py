@@ -72,3 +72,15 @@ def test_neighbours_in_two_partitions_become_a_pair():
     outer = pd.concat(parts).query("b.isnull()").rename(columns={"a": "node"})[["bucket", "sketch", "node"]]
     across = pd.concat(near_dedup._candidates(iter([outer]), 3)).dropna(subset=["b"])
     assert list(zip(across["a"], across["b"], strict=True)) == [(b"y", b"z")]
+
+
+def test_pairs_do_not_depend_on_batches():
+    rng = np.random.default_rng(5)
+    rows = sorted((int(b), bytes(s), bytes([i])) for i, (b, s) in enumerate(zip(rng.integers(0, 6, 60), rng.integers(0, 3, (60, 6)).astype(np.uint8), strict=True)))
+    table = pd.DataFrame(rows, columns=["bucket", "sketch", "node"])
+
+    def found(size: int) -> set:
+        parts = near_dedup._candidates((table[i : i + size] for i in range(0, len(table), size)), 3)
+        return {(a, b) for a, b in pd.concat(parts)[["a", "b"]].itertuples(index=False)}
+
+    assert found(1) == found(7) == found(60)
