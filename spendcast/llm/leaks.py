@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.llm.batches import limit_batches
 from spendcast.llm.sums import partition_sum
 from spendcast.llm.words import WordCodes, ngram_codes
 
@@ -149,6 +150,7 @@ def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     The items are sent to the tasks, so their number is bounded; a larger
     benchmark takes several passes over the documents.
     """
+    limit_batches(docs.sparkSession)
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = max(1, -(-items.count() // ITEMS_PER_PASS))
     for block in range(blocks):

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.llm.batches import limit_batches
 from spendcast.llm.components import connected_components
 from spendcast.llm.sums import partition_sum
 from spendcast.llm.words import MULTIPLIER, WordCodes, ngram_codes
@@ -197,6 +198,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     below ``shingle_words`` words are one shingle. Repeated rows stay repeated.
     Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("node", F.unhex(F.md5("text")))
     idf = inverse_frequencies(document_frequencies(docs, shingle_words), docs.count())

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.llm.batches import limit_batches
 from spendcast.llm.encoding import WORD_VOCABULARY, tokenizer_file, word_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -87,6 +88,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     with token 1, so a null or empty text is one piece of length 1. Repeated
     rows are packed as often as they occur; other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     groups = max(1, round(docs.count() / group_documents))
     pieces = _pieces(docs, vocabulary or tokenizer_file(WORD_VOCABULARY), capacity, groups)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
+from spendcast.llm.batches import limit_batches
 from spendcast.llm.words import WordCodes, ngram_codes
 from spendcast.session import materialize
 
@@ -151,6 +152,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     in lower case. Null and short texts have no passages; rows that repeat
     both doc_id and text count as one document; a null doc_id sorts first.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("text is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ("anchor", "context", "doc_id", "text_key", "at")

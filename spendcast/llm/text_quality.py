@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.llm.batches import limit_batches
 from spendcast.llm.sums import partition_sum
 from spendcast.session import materialize
 
@@ -181,6 +182,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     columns are ignored. Null and empty texts are scored like any other. A row
     with a null doc_id is scored and never learned from.
     """
+    limit_batches(docs.sparkSession)
     known = materialize(docs.select("doc_id", document_statistics("text").alias("statistics")))
     model = fit_quality(known.join(_one_label(labels), "doc_id"))
     scored = known.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("statistics"), model).alias("score"))
@@ -194,6 +196,7 @@ def quality_report(spark, tables_dir: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score at least 0.3, with all columns as they are."""
+    limit_batches(docs.sparkSession)
     known = materialize(docs.select("doc_id", document_statistics("text").alias("statistics")))
     model = fit_quality(known.join(_one_label(labels), "doc_id"))
     return docs.where(quality_score(document_statistics("text"), model) >= THRESHOLD)
