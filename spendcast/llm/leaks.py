@@ -1,8 +1,9 @@
-"""Benchmark items that leaked into documents: rare n-gram seeds, then local alignment.
+"""Benchmark items that leaked into documents: n-gram seeds, then local alignment.
 
-A test item is looked up by its rarest word n-grams. Wherever a document holds
-one of them, the passage around it is aligned with the whole item by
-Smith-Waterman, so copies with changed, added or missing words are found too.
+A test item is looked up by all its word pairs. Wherever a document holds as
+many of them close together as a similar copy must have, the passage around
+them is aligned with the whole item by Smith-Waterman, so copies with changed,
+added or missing words are found too.
 """
 
 from __future__ import annotations
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast.llm.batches import limit_batches
-from spendcast.llm.sums import partition_sum
 from spendcast.llm.words import WordCodes, ngram_codes
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 SIMILARITY = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
 ITEMS_PER_PASS = 50_000
@@ -32,6 +32,7 @@ class Items:
 
     ids: list[int | None]
     words: list[np.ndarray]
+    sizes: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
@@ -46,7 +47,7 @@ def read_items(rows: list[tuple[int | None, str | None]]) -> Items:
     place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, int)])
     seeds = np.concatenate(grams or [np.zeros(0, np.uint64)])
     order = np.argsort(seeds, kind="stable")
-    return Items([i for i, _ in rows], words, seeds[order], item[order], place[order])
+    return Items([i for i, _ in rows], words, np.array([len(w) for w in words], np.int64), seeds[order], item[order], place[order])
 
 
 def _found(grams: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -55,27 +56,15 @@ def _found(grams: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.flatnonzero(known[np.minimum(at, len(known) - 1)] == grams) if len(known) else at[:0]
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Keep the rarer half of each item's seeds, by the number of documents that hold them.
+def least_seeds(size: np.ndarray, similarity: float) -> np.ndarray:
+    """Number of seeds that every copy of at least ``similarity`` shares with an item of ``size`` words.
 
-    The measure is relative to the item, so an item that leaked into very many
-    documents keeps seeds as well.
+    k equal words in r runs hold k - r word pairs and score at most
+    MATCH * k - (r - 1), as at least one edit parts two runs; k is at most
+    ``size``. One seed is always asked for, so an item of up to five words is
+    missed where no two of its words are left side by side.
     """
-    known = np.unique(items.seeds)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    codes = WordCodes()
-
-    def add(total: np.ndarray, pdf: pd.DataFrame) -> None:
-        for text in pdf["text"]:
-            grams = ngram_codes(codes.of(text), SEED_WORDS)
-            total[np.searchsorted(shared.value, np.unique(grams[_found(grams, shared.value)]))] += 1
-
-    if not len(known):
-        return items
-    frequency = partition_sum(docs.select("text"), add, len(known))[np.searchsorted(known, items.seeds)]
-    median = pd.Series(frequency).groupby(items.item).transform("median").to_numpy()
-    keep = frequency <= median
-    return Items(items.ids, items.words, items.seeds[keep], items.item[keep], items.place[keep])
+    return np.maximum(np.ceil((MATCH * similarity - 1) * size - 1 - 1e-9), 1)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
@@ -101,7 +90,10 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 
 
 def _leaks(words: np.ndarray, items: Items, similarity: float) -> list[tuple[int | None, float, int, int]]:
-    """The best match of every item whose seeds occur in the text, if it is similar enough."""
+    """The best match of every item that has enough seeds close together in the text, if it is similar enough.
+
+    A similar copy has at most ``spare`` words added, which bounds the passage to align.
+    """
     grams = ngram_codes(words, SEED_WORDS)
     hits = _found(grams, items.seeds)
     if not len(hits):
@@ -112,13 +104,16 @@ def _leaks(words: np.ndarray, items: Items, similarity: float) -> list[tuple[int
     order = np.lexsort((begins, item))
     item, begins = item[order], begins[order]
     out = []
-    size = np.array([len(items.words[i]) for i in item])
-    apart = np.r_[True, (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > size[1:])]
+    size = items.sizes[item]
+    apart = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > size[1:])])
+    until = np.r_[apart[1:], len(item)]
+    enough = until - apart >= least_seeds(size[apart], similarity)
     found: dict[int, tuple[float, int, int]] = {}
-    for a, b in zip(np.flatnonzero(apart), np.r_[np.flatnonzero(apart)[1:], len(item)], strict=True):
+    for a, b in zip(apart[enough], until[enough], strict=True):
         i, m = int(item[a]), int(size[a])
-        first = max(0, int(begins[a]) - m // 2)
-        share, start, end = align(items.words[i], words[first : int(begins[b - 1]) + m + m // 2])
+        spare = int(MATCH * (1 - similarity) * m) + 1
+        first = max(0, int(begins[a]) - spare)
+        share, start, end = align(items.words[i], words[first : int(begins[b - 1]) + m + spare])
         if share >= similarity and share > found.get(i, (0,))[0]:
             found[i] = (share, first + start, first + end)
     for i, (share, start, end) in found.items():
@@ -145,7 +140,7 @@ def leaks(text: Column, items: Items, spark, similarity: float = SIMILARITY) ->
 
 
 def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """The distinct test items with their rare seeds, at most ITEMS_PER_PASS at a time.
+    """The distinct test items with their seeds, at most ITEMS_PER_PASS at a time.
 
     The items are sent to the tasks, so their number is bounded; a larger
     benchmark takes several passes over the documents.
@@ -155,7 +150,7 @@ def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     blocks = max(1, -(-items.count() // ITEMS_PER_PASS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield rare_seeds(docs, read_items([(r["item_id"], r["text"]) for r in rows]))
+        yield read_items([(r["item_id"], r["text"]) for r in rows])
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
