@@ -3,9 +3,8 @@
 Every text becomes a bag of hashed five-word shingles with TF-IDF weights.
 Improved consistent weighted sampling draws a fixed number of samples per
 text; the chance that two texts draw the same sample is their weighted
-Jaccard similarity. Samples are banded, texts that share a band are candidate
-pairs, and every candidate pair is verified on the whole bags. Verified links
-are joined to classes.
+Jaccard similarity. Samples are banded, and all texts that share a band are
+compared with each other on their whole bags. Links are joined to classes.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ BANDS, ROWS = 12, 3
 FREQUENCY_BUCKETS = 1 << 20
 VARIATES = 1 << 14
 IDF_SPAN = 0.1
+BLOCK_TEXTS, BLOCK_SHINGLES = 1 << 10, 1 << 20
+FEATURES = 1 << 12
 
 
 def document_frequencies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -84,108 +85,144 @@ def weighted_samples(distinct: np.ndarray, weights: np.ndarray, variates: np.nda
 
 
 def _signatures(docs: DataFrame, idf: np.ndarray, shingle_words: int) -> DataFrame:
-    """(doc_id, node, buckets, sketch): the content key, one bucket per band and one byte per sample of each document."""
+    """(doc_id, node, buckets, size): the content key, one bucket per band and the number of shingles of each document."""
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, variates, idf = WordCodes(), _variates(BANDS * ROWS), shared.value
         for pdf in batches:
-            samples = np.zeros((len(pdf), BANDS * ROWS), np.uint64)
+            samples, sizes = np.zeros((len(pdf), BANDS * ROWS), np.uint64), np.zeros(len(pdf), np.int64)
             for i, text in enumerate(pdf["text"]):
-                samples[i] = weighted_samples(*_bag(ngram_codes(codes.of(text), shingle_words), idf), variates)
+                shingles = ngram_codes(codes.of(text), shingle_words)
+                samples[i], sizes[i] = weighted_samples(*_bag(shingles, idf), variates), len(shingles)
             bands = samples.reshape(len(pdf), BANDS, ROWS)
             buckets = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
             for i in range(ROWS):
                 buckets = (buckets ^ bands[:, :, i]) * MULTIPLIER
                 buckets = buckets ^ (buckets >> np.uint64(31))
-            sketch = (samples >> np.uint64(40)).astype(np.uint8)
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "node": pdf["node"], "buckets": list(buckets.view(np.int64)), "sketch": [x.tobytes() for x in sketch]})
+            yield pd.DataFrame({"doc_id": pdf["doc_id"], "node": pdf["node"], "buckets": list(buckets.view(np.int64)), "size": sizes})
 
-    return docs.mapInPandas(sign, "doc_id long, node binary, buckets array<long>, sketch binary")
+    return docs.mapInPandas(sign, "doc_id long, node binary, buckets array<long>, size long")
 
 
-def _candidates(batches: Iterator[pd.DataFrame], least_equal: int) -> Iterator[pd.DataFrame]:
-    """Candidate pairs of a partition sorted by (bucket, sketch).
+def shared_buckets(texts: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Which texts to compare: (node, band, bucket, low, high, part), a group per (bucket, low, high).
 
-    Each text is paired with the first of its bucket and with its neighbour in
-    the order of the sketches. Only those two rows are carried from batch to
-    batch, so memory does not grow with the partition. Rows without ``b`` are
-    the partition's last row and the firsts of its outer buckets, which may go
-    on in the next partition.
+    A bucket of many or long texts is cut into parts, with a group for every
+    two of them, so that it is spread over tasks. Of buckets with the same
+    texts only the one of the first band stays.
     """
-    outer = carried = None
+    rows = texts.select("node", "size", F.posexplode("buckets").alias("band", "bucket"))
+    held = rows.groupBy("bucket", "band").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
+    parts = F.ceil(F.greatest(F.col("n") / block_texts, F.col("shingles") / BLOCK_SHINGLES))
+    once = held.groupBy("n", "shingles", "members").agg(F.min(F.struct("band", "bucket")).alias("first")).select("first.bucket", parts.alias("parts"))
+    placed = rows.join(once, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return paired.select("node", "band", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part")
+
+
+def similarities(bags: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of every two sorted bags: the smaller weights over the larger ones, 1 for two empty bags.
+
+    The n-th occurrence of a shingle is a feature of its own and weighs what it
+    adds to the shingle's weight, so the features two bags share add up to the
+    smaller weights, and matrix products give them for all pairs.
+    """
+    n, row, shingles = len(bags), np.repeat(np.arange(len(bags)), [len(b) for b in bags]), np.concatenate(bags)
+    index = np.arange(len(shingles))
+    new = np.r_[True, (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1])][: len(shingles)]
+    earlier = index - np.maximum.accumulate(np.where(new, index, 0))
+    weight = np.where(new, 1, np.log1p(1 / np.maximum(earlier, 1))) * idf[shingles & np.uint32(FREQUENCY_BUCKETS - 1)]
+    total = np.bincount(row, weight, n)
+    feature = (shingles.astype(np.uint64) << np.uint64(32)) | earlier.astype(np.uint64)
+    order = np.argsort(feature, kind="stable")
+    _, place, holders = np.unique(feature[order], return_inverse=True, return_counts=True)
+    shared = holders > 1
+    column, keep = (np.cumsum(shared) - 1)[place], shared[place]
+    column, row, weight = column[keep], row[order][keep], weight[order][keep]
+    common = np.zeros((n, n))
+    for at in range(0, int(shared.sum()), FEATURES):
+        a, b = np.searchsorted(column, [at, at + FEATURES])
+        held = np.zeros((n, column[b - 1] - at + 1), np.float32)
+        held[row[a:b], column[a:b] - at] = np.sqrt(weight[a:b])
+        common += held @ held.T
+    whole = total[:, None] + total - common
+    likeness = np.divide(common, whole, out=np.ones((n, n)), where=whole > 0)
+    np.fill_diagonal(likeness, 1)
+    return likeness
+
+
+def _tree(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """As few of the links as join the same rows."""
+    left, right, new = [], [], np.ones(len(linked), bool)
+    for start in range(len(linked)):
+        reached = [start] if new[start] else []
+        new[start] = False
+        for i in reached:
+            found = np.flatnonzero(linked[i] & new).tolist()
+            new[found] = False
+            reached += found
+            left += [i] * len(found)
+            right += found
+    return left, right
+
+
+def _group_links(pdf: pd.DataFrame, idf: np.ndarray, similarity: float) -> pd.DataFrame:
+    """Links of one group: rows (a, b) that join its classes, and rows (a, links) that count the links of each text.
+
+    Pairs that share an earlier band, or lie in one part of two, belong to another group.
+    """
+    band, buckets, part = int(pdf["band"].iloc[0]), np.stack(pdf["buckets"].to_list()), pdf["part"].to_numpy()
+    own = (part[:, None] != part) | (pdf["low"].iloc[0] == pdf["high"].iloc[0])
+    np.fill_diagonal(own, False)
+    for earlier in buckets[:, :band].T:
+        own &= earlier[:, None] != earlier
+    node = pdf["node"].to_numpy()
+    linked = own & (similarities([np.frombuffer(b, np.uint32) for b in pdf["bag"]], idf) >= similarity) if own.any() else own
+    left, right = _tree(linked)
+    count = linked.sum(axis=1)
+    edges = pd.DataFrame({"a": node[left], "b": node[right], "links": 0})
+    return pd.concat([edges, pd.DataFrame({"a": node[count > 0], "b": None, "links": count[count > 0]})])
+
+
+def _links(batches: Iterator[pd.DataFrame], idf: np.ndarray, similarity: float) -> Iterator[pd.DataFrame]:
+    """Links of all groups of a partition sorted by group; only an unfinished group is carried from batch to batch."""
+    key, carried = ["bucket", "low", "high"], []
     for batch in batches:
         if not len(batch):
             continue
-        pdf = pd.concat([carried, batch], ignore_index=True) if carried is not None else batch
-        bucket, n = pdf["bucket"].to_numpy(), len(pdf)
-        sketch = np.frombuffer(b"".join(pdf["sketch"]), np.uint8).reshape(n, -1)
-        new = np.r_[True, bucket[1:] != bucket[:-1]]
-        first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        rows = np.flatnonzero(~new)
-        left, right = np.r_[first[rows], rows - 1], np.r_[rows, rows]
-        keep = (sketch[left] == sketch[right]).sum(axis=1) >= least_equal
-        node = pdf["node"].to_numpy()
-        pairs = pd.DataFrame({"a": node[left[keep]], "b": node[right[keep]]})
-        pairs = pairs[pairs["a"] != pairs["b"]].drop_duplicates()
-        swap = pairs["a"] > pairs["b"]
-        yield pd.DataFrame({"a": pairs["a"].where(~swap, pairs["b"]), "b": pairs["b"].where(~swap, pairs["a"]), "bucket": 0, "sketch": None})
-        outer = pdf.iloc[:1] if outer is None else outer
-        carried = pdf.iloc[np.unique([first[n - 1], n - 1])]
-    if outer is not None:
-        outer = pd.concat([outer, carried]).drop_duplicates(["bucket", "node"])
-        yield pd.DataFrame({"a": outer["node"], "b": None, "bucket": outer["bucket"], "sketch": outer["sketch"]})
-
-
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of texts that share a band and at least half of the similarity's samples.
-
-    Buckets are dealt out by range of (bucket, sketch), so a bucket with very
-    many texts is spread over tasks; the parts are linked through their first
-    texts. Pairs grow with the texts in shared buckets, not with their square.
+        keys = batch[key].to_numpy()
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(batch)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if carried and (carried[0][key].iloc[0].to_numpy() != keys[a]).any():
+                yield _group_links(pd.concat(carried), idf, similarity)
+                carried = []
+            carried.append(batch.iloc[a:b])
+    if carried:
+        yield _group_links(pd.concat(carried), idf, similarity)
+
+
+def verified_links(docs: DataFrame, texts: DataFrame, idf: np.ndarray, shingle_words: int, similarity: float, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Links (a, b, links) among all texts that share a bucket and whose weighted Jaccard similarity reaches ``similarity``.
+
+    Rows with ``b`` join the texts of a class, the others count links of ``a``.
     """
-    width = BANDS * ROWS
-    turned = F.concat(F.expr(f"substring(sketch, band * {ROWS} + 1, {width})"), F.expr(f"substring(sketch, 1, band * {ROWS})"))
-    rows = texts.select("node", "sketch", F.posexplode("buckets").alias("band", "bucket")).select("bucket", turned.alias("sketch"), "node")
-    least = int(width * SIMILARITY * 0.6)
-    schema = "a binary, b binary, bucket long, sketch binary"
-    parts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = rows.repartitionByRange(int(parts), "bucket", "sketch", "node").sortWithinPartitions("bucket", "sketch", "node")
-    found = materialize(ranged.mapInPandas(lambda batches: _candidates(batches, least), schema))
-    firsts = found.where("b is null").select("bucket", "sketch", F.col("a").alias("node"))
-    across = firsts.coalesce(1).sortWithinPartitions("bucket", "sketch", "node").mapInPandas(lambda batches: _candidates(batches, least), schema)
-    return found.union(across).where("b is not null").select("a", "b").distinct()
-
-
-def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame, idf: np.ndarray, shingle_words: int, similarity: float) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity over all shingles reaches ``similarity``."""
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for pdf in batches:
             each = [np.sort(ngram_codes(codes.of(t), shingle_words).astype(np.uint32)).tobytes() for t in pdf["text"]]
-            yield pd.DataFrame({"node": pdf["node"], "bag": each})
-
-    @F.pandas_udf("double")
-    def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([weighted_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), shared.value) for x, y in zip(a, b, strict=True)], dtype=float)
-
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = named.join(texts.select("node", "doc_id"), "node")
-    whole = docs.join(needed.withColumnRenamed("doc_id", "of"), (docs["node"] == needed["node"]) & docs["doc_id"].eqNullSafe(F.col("of"))).select(docs["node"], "text")
-    sets = materialize(whole.mapInPandas(bags, "node binary, bag binary").dropDuplicates(["node"]))
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a").join(sets.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
-    return both.where(likeness("bag_a", "bag_b") >= similarity).select("a", "b")
-
+            yield pd.DataFrame({"node": pdf["node"], "buckets": pdf["buckets"], "bag": each})
 
-def weighted_jaccard(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
-    """Sum of the smaller weights over the sum of the larger ones; 1 for two empty bags."""
-    (x, wx), (y, wy) = _bag(a, idf), _bag(b, idf)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    common = np.minimum(wx[i], wy[j]).sum(dtype=float)
-    whole = wx.sum(dtype=float) + wy.sum(dtype=float) - common
-    return float(common / whole) if whole else 1.0
+    groups = materialize(shared_buckets(texts, block_texts))
+    needed = texts.join(groups.select("node").distinct(), "node").select("node", F.col("doc_id").alias("of"), "buckets")
+    whole = docs.join(needed, (docs["node"] == needed["node"]) & docs["doc_id"].eqNullSafe(needed["of"])).select(docs["node"], "buckets", "text")
+    sets = materialize(whole.mapInPandas(bags, "node binary, buckets array<long>, bag binary").dropDuplicates(["node"]))
+    key = ("bucket", "low", "high")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = groups.join(sets, "node").repartition(parts, *key).sortWithinPartitions(*key)
+    return dealt.mapInPandas(lambda batches: _links(batches, shared.value, similarity), "a binary, b binary, links long")
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -203,11 +240,10 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     docs = docs.withColumn("node", F.unhex(F.md5("text")))
     idf = inverse_frequencies(document_frequencies(docs, shingle_words), docs.count())
     signed = materialize(_signatures(docs, idf, shingle_words))
-    texts = materialize(signed.groupBy("node").agg(F.min(F.struct("doc_id", "buckets", "sketch")).alias("first")).select("node", "first.*"))
-    pairs = materialize(candidate_pairs(texts))
-    links = materialize(_verified(docs, texts, pairs, idf, shingle_words, similarity))
+    texts = materialize(signed.groupBy("node").agg(F.min(F.struct("doc_id", "buckets", "size")).alias("first")).select("node", "first.*"))
+    links = materialize(verified_links(docs, texts, idf, shingle_words, similarity))
     labels = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    degree = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = materialize(texts.select("node", "doc_id").join(labels, "node", "left").join(degree, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"), F.coalesce("links", F.lit(0)).alias("links")))
     smallest = materialize(named.groupBy("label").agg(F.min("doc_id").alias("class_id")))
     classes = materialize(named.join(smallest, "label").select("node", "class_id", "links"))

@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from spendcast.llm import near_dedup
 from spendcast.llm.components import connected_components
+from spendcast.llm.words import WordCodes, ngram_codes
 from tests.llm.conftest import prose, rows
 
 
@@ -64,23 +66,39 @@ def test_components_follow_long_chains(spark):
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_neighbours_in_two_partitions_become_a_pair():
-    """The first text of a bucket is unlike the others; the last one lies in the next partition."""
-    rows = [(1, b"\x00" * 4, b"x"), (1, b"\x07" * 4, b"y"), (1, b"\x07" * 4, b"z")]
-    table = pd.DataFrame(rows, columns=["bucket", "sketch", "node"])
-    parts = [pd.concat(near_dedup._candidates(iter([part]), 3)) for part in (table[:2], table[2:])]
-    outer = pd.concat(parts).query("b.isnull()").rename(columns={"a": "node"})[["bucket", "sketch", "node"]]
-    across = pd.concat(near_dedup._candidates(iter([outer]), 3)).dropna(subset=["b"])
-    assert list(zip(across["a"], across["b"], strict=True)) == [(b"y", b"z")]
-
-
-def test_pairs_do_not_depend_on_batches():
+def test_links_of_a_large_group_of_edited_copies(spark):
+    """Every text of 0.8 or more to another is linked, within and across the parts of a bucket."""
+    texts = list(dict.fromkeys(edited(prose(70, 300), 0.01 + 0.01 * (i % 3), i) for i in range(300)))
+    docs = rows(spark, texts)
+    idf = near_dedup.inverse_frequencies(near_dedup.document_frequencies(docs), len(texts))
+    codes = WordCodes()
+    alike = near_dedup.similarities([np.sort(ngram_codes(codes.of(t), 5).astype(np.uint32)) for t in texts], idf) >= near_dedup.SIMILARITY
+    degree = alike.sum(axis=1) - 1
+    got = {r["doc_id"]: r for r in near_dedup.near_duplicate_classes(docs).collect()}
+    links = np.array([got[i]["links"] for i in range(len(texts))])
+    assert ((links > 0) == (degree > 0)).all() and (links <= degree).all() and links.sum() > 0.99 * degree.sum()
+    assert all(got[i]["class_id"] == got[j]["class_id"] for i, j in zip(*np.nonzero(alike), strict=True))
+    docs = docs.withColumn("node", F.unhex(F.md5("text")))
+    signed = near_dedup._signatures(docs, idf, 5)
+    parted = near_dedup.verified_links(docs, signed, idf, 5, near_dedup.SIMILARITY, block_texts=40)
+    assert parted.agg(F.sum("links")).first()[0] == links.sum()
+
+
+def test_similarity_of_bags_with_repeated_shingles():
+    a, b, none = np.array([1, 1, 1, 2], np.uint32), np.array([1, 1, 3], np.uint32), np.zeros(0, np.uint32)
+    got = near_dedup.similarities([a, b, none, none], np.ones(near_dedup.FREQUENCY_BUCKETS, np.float32))
+    assert np.isclose(got[0, 1], (1 + np.log(2)) / (1 + np.log(3) + 2)) and np.allclose(np.diag(got), 1)
+    assert got[2, 3] == 1 and got[0, 2] == 0
+
+
+def test_links_do_not_depend_on_batches():
     rng = np.random.default_rng(5)
-    rows = sorted((int(b), bytes(s), bytes([i])) for i, (b, s) in enumerate(zip(rng.integers(0, 6, 60), rng.integers(0, 3, (60, 6)).astype(np.uint8), strict=True)))
-    table = pd.DataFrame(rows, columns=["bucket", "sketch", "node"])
+    bags = [np.sort(rng.choice(12, 10, replace=False)).astype(np.uint32).tobytes() for _ in range(60)]
+    table = pd.DataFrame({"node": [bytes([i]) for i in range(60)], "band": 0, "bucket": np.sort(rng.integers(0, 6, 60)), "low": 0, "high": 0, "part": 0, "buckets": [np.zeros(12, np.int64)] * 60, "bag": bags})
+    idf = np.ones(near_dedup.FREQUENCY_BUCKETS, np.float32)
 
     def found(size: int) -> set:
-        parts = near_dedup._candidates((table[i : i + size] for i in range(0, len(table), size)), 3)
-        return {(a, b) for a, b in pd.concat(parts)[["a", "b"]].itertuples(index=False)}
+        parts = near_dedup._links((table[i : i + size] for i in range(0, len(table), size)), idf, 0.8)
+        return set(pd.concat(parts).itertuples(index=False, name=None))
 
-    assert found(1) == found(7) == found(60)
+    assert len(found(60)) > 6 and found(1) == found(7) == found(60)
