@@ -28,24 +28,25 @@ BLOCK = 128
 
 
 @cache
-def _letters() -> np.ndarray:
-    """True for the code points of the basic plane that are letters or marks."""
-    return np.array([unicodedata.category(chr(i))[0] in "LM" for i in range(0x10000)])
+def _of_category(kinds: str) -> np.ndarray:
+    """True for the code points whose general category starts with one of ``kinds``."""
+    return np.array([unicodedata.category(chr(i))[0] in kinds for i in range(0x110000)])
 
 
 def ngram_presence(text: str | None) -> np.ndarray | None:
     """Which hashed character n-grams a text contains; None if it has no letter.
 
-    Letters count in lower case and every run of other characters as one space.
+    Letters, marks and all characters beyond the basic plane count in lower
+    case and every run of other characters as one space.
     """
     if not text:
         return None
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _letters()[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
-    if not letter.any():
+    if not _of_category("L")[points].any():
         return None
+    kept = _of_category("LM")[points] | (points > 0xFFFF)
     space = np.uint32(32)
-    padded = np.concatenate([[space], np.where(letter, points, space), [space]]).astype(np.uint32)
+    padded = np.concatenate([[space], np.where(kept, points, space), [space]]).astype(np.uint32)
     padded = padded[np.r_[True, (padded[1:] != space) | (padded[:-1] != space)]]
     present = np.zeros(BUCKETS, bool)
     h = np.zeros(len(padded), np.uint32)

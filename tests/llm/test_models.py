@@ -49,3 +49,8 @@ def test_kernel_counts_common_character_sequences():
     a, b = languages.ngram_presence("abc"), languages.ngram_presence("ABC 123")
     assert (a == b).all() and languages.ngram_presence("12 !") is None
     assert languages.ngram_presence("xyz")[a].sum() == 1  # only the space is common
+
+
+def test_only_letters_make_a_language():
+    assert languages.ngram_presence("\U0001f600 \U0001f680") is None and languages.ngram_presence("\u0301\u0302") is None
+    assert languages.ngram_presence("\U00020000") is not None and languages.ngram_presence("e\u0301") is not None
