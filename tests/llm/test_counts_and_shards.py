@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -67,6 +68,13 @@ def test_differing_branches_locate_an_edit():
     assert left == [] and [n.size for n in right] == [len("An edit")]
 
 
+@pytest.mark.parametrize("space", [" ", ""])
+def test_one_edit_in_a_long_sentence_leaves_the_rest_alike(space):
+    words = prose(3, 400).replace(".", "").split()
+    text, changed = space.join(words), space.join([*words[:200], "edit", *words[201:]])
+    assert 0.9 < fingerprints.likeness(*map(fingerprints.merkle_tree, (text, changed))) < 1
+
+
 def test_fingerprints_of_odd_rows(odd):
     got = odd.select("doc_id", fingerprints.fingerprint(odd["text"]).alias("root")).collect()
     roots = {r["doc_id"]: r["root"] for r in got}
