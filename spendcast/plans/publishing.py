@@ -17,7 +17,7 @@ from spendcast.functions.columns import trim_ws
 from spendcast.operators import facts
 from spendcast.plans import jobs
 from spendcast.plans.outpatient import DEFAULT_AS_OF, OutpatientRun, outpatient_other
-from spendcast.plans.pharmacy import PharmacyRun
+from spendcast.plans.pharmacy import PharmacyRun, union_feeds
 from spendcast.plans.supplies import SuppliesRun
 from spendcast.session import scratch_warehouse
 from spendcast.sinks import store
@@ -52,6 +52,32 @@ def backfill_period_range(spark: SparkSession, tables_dir: str, lo: str = "20260
     return store.stage_period_range(batch, warehouse, "outpatient_facts", lo, hi)
 
 
+def backfill_pharmacy_supplies(spark: SparkSession, tables_dir: str, lo: str = "202607", hi: str = "202608",
+                               staged_on: dt.date = dt.date(2026, 8, 31), as_of: dt.date = DEFAULT_AS_OF,
+                               warehouse: str | None = None) -> DataFrame:
+    """Reload billing periods ``lo``..``hi`` of both pharmacy feeds and of supplies into what was staged on ``staged_on``.
+
+    Returns every row of both staged tables afterwards: the feed or
+    ``supplies`` as source, with line, date, trimmed period, quantity and amount.
+    """
+    warehouse = warehouse or scratch_warehouse(spark, "backfill-pharmacy")
+    tables = Tables(spark, tables_dir)
+    store.stage_initial(union_feeds(tables["pharmacy_auth"], staged_on), warehouse, "pharmacy_facts")
+    store.stage_replace(tables["supply_auth"], warehouse, "supplies")
+    jobs.reload_periods(tables, warehouse, lo, hi, as_of)
+    columns = ["line_id", "process_date", trim_ws("period").alias("period"), "qty", "amount"]
+    feeds = store.stage_read(spark, warehouse, "pharmacy_facts").select(F.col("feed").alias("source"), *columns)
+    return feeds.union(store.stage_read(spark, warehouse, "supplies").select(F.lit("supplies"), *columns))
+
+
+def reports_from_staged(spark: SparkSession, tables_dir: str, staged_on: dt.date = dt.date(2026, 9, 14),
+                        as_of: dt.date = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Publish all reports at ``as_of`` from extracts staged on ``staged_on``; later batches are not read."""
+    warehouse = warehouse or scratch_warehouse(spark, "from-staged")
+    jobs.stage_extracts(spark, tables_dir, warehouse, staged_on)
+    return jobs.publish_from_staged(spark, tables_dir, warehouse, as_of)
+
+
 def snapshot_write_report(spark: SparkSession, tables_dir: str,
                           dates: Sequence[dt.date] = (DEFAULT_AS_OF,),
                           warehouse: str | None = None) -> DataFrame:

@@ -2,30 +2,27 @@
 
 Everything lives under one warehouse folder passed in by the caller:
 
-* ``staged/<name>/``            staged extracts, partitioned (``part_period`` or ``part_month``)
-* ``snapshots/<report>/load_date=<d>/``  one folder per load date
-* ``history/<name>/<key>=<value>/``      accumulating histories, one folder per key value
+* ``staged/<name>/``            staged extracts, in parts by month or billing period
+* ``snapshots/<report>/``       every load date of a report, a part each
+* ``history/<name>/``           accumulating histories, a part per run day
 * ``exports/text/<report>/``    presentation CSV
 * ``exports/typed/<report>/``   typed Parquet for BI tools
 * ``published/<name>/``         targets of keyed merges
-
-Replacing data uses Spark's own overwrite modes, scoped as narrowly as the
-operation allows: a whole staged table, one load-date folder, one history
-key, or (with dynamic partition overwrite) only the month partitions a
-refresh touches. Whenever the new content is computed from the table being
-replaced, it is first written as a table in the shared checkpoint folder, so
-the overwrite never reads what it deletes and a lost executor can recompute
-from that table. What a write replaces as a whole folder (an export, a month
-without rows) is moved to ``replaced/``. Re-running any write with
-the same inputs leaves the same state, which is what makes a stopped daily
-run safe to restart.
+* ``records/``                  which of the stored versions are current
+
+New data is always written beside the data in use, and a small record then
+switches readers over in one step (:mod:`spendcast.sinks.parts`,
+:mod:`spendcast.sinks.records`). A write that stops half-way leaves everything
+as it was; a report's text, snapshot and typed export appear together. The
+place that held the version before is written over by the next one, so a
+reader has until then to finish. Re-running any write with the same inputs
+leaves the same state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -35,6 +32,8 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from spendcast.functions.columns import add_months, trim_ws
 from spendcast.session import materialize
+from spendcast.sinks.parts import SchemaMismatchError, member, part_values, read_parts, write_parts
+from spendcast.sinks.records import read_record, write_record
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +44,6 @@ class StageNotLoadedError(LookupError):
     """A staged table was read before it was ever loaded."""
 
 
-class SchemaMismatchError(ValueError):
-    """Incoming rows carry a column a non-empty history does not have."""
-
-
 def _path(warehouse: str, *parts: str) -> str:
     return "/".join([warehouse.rstrip("/"), *parts])
 
@@ -64,31 +59,6 @@ def _path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
-def _set_aside(spark: SparkSession, warehouse: str, path: str) -> None:
-    """Move a folder of the warehouse, if it exists, to ``replaced/``."""
-    if _path_exists(spark, path):
-        name = path.removeprefix(f"{warehouse.rstrip('/')}/").replace("/", "-")
-        _move(spark, path, _path(warehouse, "replaced", f"{name}-{uuid.uuid4().hex[:12]}"))
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    source, target = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
-    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(target.getParent())
-    if not fs.rename(source, target):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def _write_partitions(df: DataFrame, path: str, column: str, mode: str) -> None:
-    """Overwrite a partitioned table: as a whole (``static``) or the partitions in ``df`` (``dynamic``).
-
-    Rows are first gathered by partition, so each has few files; large partitions are split.
-    """
-    rows = df.hint("rebalance", F.col(column))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
-
-
 def _read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
     if _path_exists(spark, path) is False:
         return None
@@ -107,25 +77,42 @@ def _read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
 
 # -- staging ------------------------------------------------------------------
 
-def stage_replace(df: DataFrame, warehouse: str, name: str, partition_col: str = "period",
+WHOLE = "whole"  # the one part of a table without partitions
+
+
+def _record(warehouse: str, kind: str, name: str) -> str:
+    return _path(warehouse, "records", kind, name)
+
+
+def stage_replace(df: DataFrame, warehouse: str, name: str, partition_col: str | None = "period",
                   part_name: str = "part_period") -> tuple[DataFrame, int]:
     """Replace a staged table with a full extract, partitioned by its trimmed billing period.
 
     Returns the staged table as read back (original columns, in order) and its row count.
     """
-    path = _path(warehouse, "staged", name)
-    out = df.withColumn(part_name, trim_ws(partition_col)) if partition_col else df
-    if partition_col:
-        _write_partitions(out, path, part_name, "static")
-    else:
-        out.write.mode("overwrite").parquet(path)
+    _stage(df.withColumn(part_name, trim_ws(partition_col) if partition_col else F.lit(WHOLE)), warehouse, name, part_name)
     back = stage_read(df.sparkSession, warehouse, name, columns=df.columns)
     return back, back.count()
 
 
+def _stage(rows: DataFrame, warehouse: str, name: str, part: str, keep: Sequence[str | None] = ()) -> None:
+    """Write parts of a staged table and switch to them; of its other parts only those in ``keep`` stay."""
+    spark, record = rows.sparkSession, _record(warehouse, "staged", name)
+    table = read_record(spark, record)
+    if table and table["column"] != part:
+        table = None  # partitioned anew, so no part of before stays
+    write_record(spark, record, write_parts(rows, _path(warehouse, "staged", name, part), part, table, keep))
+
+
+def _staged(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
+    """A staged table with its part column; None if no load of it was ever completed."""
+    table = read_record(spark, _record(warehouse, "staged", name))
+    return table and read_parts(spark, _path(warehouse, "staged", name, table["column"]), table)
+
+
 def stage_read(spark: SparkSession, warehouse: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a staged table; a table never loaded is an error, not an empty result."""
-    df = _read_parquet(spark, _path(warehouse, "staged", name))
+    df = _staged(spark, warehouse, name)
     if df is None:
         raise StageNotLoadedError(
             f"staged table '{name}' has not been loaded: stage it (stage_replace) before reading it"
@@ -139,52 +126,34 @@ def stage_refresh_window(batch: DataFrame, warehouse: str, name: str, as_of: dt.
                          date_col: str = "process_date") -> dict:
     """Keep staged rows dated before ``as_of`` minus six months and append the whole new batch.
 
-    The staged table must exist. Only month partitions from the cut-off month
-    on are rewritten (dynamic partition overwrite); months the refresh
-    empties, and stored rows with a null date, go. Returns counts:
-    batch rows written, stored rows kept in rewritten months, stored rows
-    dropped for a null date.
+    The staged table must exist. Only the months from the cut-off month on are
+    written; months the refresh empties, and stored rows with a null date, go.
+    Returns counts: batch rows written with the stored rows kept in rewritten
+    months, and stored rows dropped for a null date.
     """
     spark = batch.sparkSession
-    path = _path(warehouse, "staged", name)
-    stored = stage_read(spark, warehouse, name, columns=batch.columns + ["part_month"]).withColumn(
-        "part_month", F.col("part_month").cast("string")
-    )
+    stored = stage_read(spark, warehouse, name, columns=[*batch.columns, "part_month"])
     cutoff = add_months(as_of, -REFRESH_MONTHS)
     cutoff_month = f"{cutoff.year:04d}{cutoff.month:02d}"
     d = F.col(date_col)
     kept = stored.filter((F.col("part_month") >= F.lit(cutoff_month)) & (d < F.lit(cutoff)))
     fresh = batch.filter(d >= F.lit(cutoff)).withColumn("part_month", F.date_format(d, "yyyyMM"))
-    new_part = materialize(kept.unionByName(fresh))
-    touched = stored.filter((F.col("part_month") >= F.lit(cutoff_month)) | F.col("part_month").isNull())
-    stats = materialize(
-        touched.groupBy("part_month").agg(F.count("*").alias("n"), F.count_if(d.isNull()).alias("null_dates"))
-        .join(new_part.groupBy("part_month").agg(F.count("*").alias("m")), "part_month", "full")
-    ).collect()
-    _write_partitions(new_part, path, "part_month", "dynamic")
-    for r in stats:
-        if r["m"] is None:
-            _set_aside(spark, warehouse, f"{path}/part_month={_folder_value(r['part_month'])}")
-    return {
-        "batch_rows": int(sum(r["m"] or 0 for r in stats)),
-        "null_date_rows_dropped": int(sum(r["null_dates"] or 0 for r in stats)),
-    }
+    rows = materialize(kept.unionByName(fresh))
+    dropped = stored.filter(F.col("part_month").isNull() & d.isNull()).count()
+    older = [m for m in part_values(read_record(spark, _record(warehouse, "staged", name))) if m is not None and m < cutoff_month]
+    _stage(rows, warehouse, name, "part_month", keep=older)
+    return {"batch_rows": rows.count(), "null_date_rows_dropped": dropped}
 
 
 def stage_initial(df: DataFrame, warehouse: str, name: str, date_col: str = "process_date") -> int:
     """First load of a staged fact table, partitioned by the month of its date."""
-    path = _path(warehouse, "staged", name)
-    _write_partitions(df.withColumn("part_month", F.date_format(F.col(date_col), "yyyyMM")), path, "part_month", "static")
+    _stage(df.withColumn("part_month", F.date_format(F.col(date_col), "yyyyMM")), warehouse, name, "part_month")
     return stage_read(df.sparkSession, warehouse, name).count()
 
 
 def stage_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
-    return _read_parquet(spark, _path(warehouse, "staged", name)) is not None
-
-
-def _folder_value(value: str | None) -> str:
-    """How a partition folder's name writes a value."""
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    """Whether a first load of the staged table was completed."""
+    return read_record(spark, _record(warehouse, "staged", name)) is not None
 
 
 def stage_period_range(batch: DataFrame, warehouse: str, name: str, lo: str, hi: str,
@@ -196,43 +165,55 @@ def stage_period_range(batch: DataFrame, warehouse: str, name: str, lo: str, hi:
     other periods stay. Without a staged table the batch becomes its first load.
     """
     spark = batch.sparkSession
-    path = _path(warehouse, "staged", name)
-    existing = _read_parquet(spark, path)
-    by_period = existing is not None and "part_period" in existing.columns
+    stored = _staged(spark, warehouse, name)
+    by_period = stored is not None and "part_period" in stored.columns
     part = "part_period" if by_period else "part_month"
-    value = trim_ws("period") if by_period else F.date_format(F.col(date_col), "yyyyMM")
-    fresh = materialize(batch.withColumn(part, value))
-    if existing is None:
-        _write_partitions(fresh, path, part, "static")
+    fresh = materialize(batch.withColumn(part, trim_ws("period") if by_period else F.date_format(F.col(date_col), "yyyyMM")))
+    if stored is None:
+        _stage(fresh, warehouse, name, part)
         return fresh.drop(part)
-    stored = existing.withColumn(part, F.col(part).cast("string"))
     in_range = F.coalesce(trim_ws("period").between(lo, hi), F.lit(False))
     touched = {r[0] for r in stored.filter(in_range).select(part).union(fresh.select(part)).distinct().collect()}
-    in_touched = F.col(part).isin(*[p for p in touched if p is not None])
-    if None in touched:
-        in_touched = F.coalesce(in_touched, F.lit(True))
-    rows = materialize(stored.filter(in_touched & ~in_range).unionByName(fresh))
-    left = {r[0] for r in rows.select(part).distinct().collect()}
-    _write_partitions(rows, path, part, "dynamic")
-    for p in touched - left:
-        _set_aside(spark, warehouse, f"{path}/{part}={_folder_value(p)}")
+    rows = materialize(stored.filter(member(part, touched) & ~in_range).unionByName(fresh))
+    others = part_values(read_record(spark, _record(warehouse, "staged", name))) - touched
+    _stage(rows, warehouse, name, part, keep=others)
     return fresh.drop(part)
 
 
 # -- snapshots and histories ------------------------------------------------
 
+def _report(spark: SparkSession, warehouse: str, report: str) -> dict:
+    """What is current of a report: its snapshots and the places of its text and typed exports."""
+    return read_record(spark, _record(warehouse, "reports", report)) or {"snapshots": None, "text": None, "typed": None}
+
+
+def _dated(df: DataFrame, path: str, column: str, day: dt.date, table: dict | None) -> dict:
+    """Write ``df``, a stored table, as the part of one day (an empty one clears it); all other days stay."""
+    value = day.isoformat()
+    return write_parts(df.drop(column).withColumn(column, F.lit(value)), path, column, table, keep=part_values(table) - {value})
+
+
+def _read_dated(spark: SparkSession, path: str, table: dict | None) -> DataFrame | None:
+    if table is None:
+        return None
+    df, column = read_parts(spark, path, table), table["column"]
+    return df.select(F.col(column).cast("date").alias(column), *[c for c in df.columns if c != column])
+
+
 def snapshot_write(df: DataFrame, warehouse: str, report: str, load_date: dt.date) -> None:
     """Replace one load date's snapshot of a report (an empty result clears it)."""
-    df.write.mode("overwrite").parquet(_path(warehouse, "snapshots", report, f"load_date={load_date.isoformat()}"))
+    spark = df.sparkSession
+    current = _report(spark, warehouse, report)
+    snapshots = _dated(materialize(df), _path(warehouse, "snapshots", report), "load_date", load_date, current["snapshots"])
+    write_record(spark, _record(warehouse, "reports", report), current | {"snapshots": snapshots})
 
 
 def snapshot_read(spark: SparkSession, warehouse: str, report: str) -> DataFrame | None:
-    """All snapshots of a report; columns are the union of every load (absent ones null)."""
-    df = _read_parquet(spark, _path(warehouse, "snapshots", report), merge_schema=True)
-    if df is None:
-        return None
-    rest = [c for c in df.columns if c != "load_date"]
-    return df.select(F.col("load_date").cast("date").alias("load_date"), *rest)
+    """All snapshots of a report; columns are the union of every load (absent ones null).
+
+    The columns are on record, so no file is opened to find them.
+    """
+    return _read_dated(spark, _path(warehouse, "snapshots", report), _report(spark, warehouse, report)["snapshots"])
 
 
 def history_upsert(incoming: DataFrame, warehouse: str, name: str, key_col: str, key_value: dt.date) -> None:
@@ -242,22 +223,18 @@ def history_upsert(incoming: DataFrame, warehouse: str, name: str, key_col: str,
     rows, nothing is written and :class:`SchemaMismatchError` is raised.
     Incoming rows lacking a history column read back as null there.
     """
-    spark = incoming.sparkSession
-    path = _path(warehouse, "history", name)
-    current = _read_parquet(spark, path, merge_schema=True)
-    if current is not None and not current.isEmpty():
-        missing = [c for c in incoming.columns if c != key_col and c not in current.columns]
+    spark, record, path = incoming.sparkSession, _record(warehouse, "history", name), _path(warehouse, "history", name)
+    table = read_record(spark, record)
+    if table and not read_parts(spark, path, table).isEmpty():
+        known = {f["name"] for f in table["fields"]["fields"]}
+        missing = [c for c in incoming.columns if c != key_col and c not in known]
         if missing:
             raise SchemaMismatchError(f"history {name} has no column(s) {missing}; refusing to write")
-    incoming.drop(key_col).write.mode("overwrite").parquet(f"{path}/{key_col}={key_value.isoformat()}")
+    write_record(spark, record, _dated(incoming, path, key_col, key_value, table))
 
 
 def history_read(spark: SparkSession, warehouse: str, name: str, key_col: str) -> DataFrame | None:
-    df = _read_parquet(spark, _path(warehouse, "history", name), merge_schema=True)
-    if df is None:
-        return None
-    rest = [c for c in df.columns if c != key_col]
-    return df.select(F.col(key_col).cast("date").alias(key_col), *rest)
+    return _read_dated(spark, _path(warehouse, "history", name), read_record(spark, _record(warehouse, "history", name)))
 
 
 # -- exports ------------------------------------------------------------------
@@ -276,24 +253,39 @@ def text_payload(df: DataFrame) -> DataFrame:
     return df.select(*[_as_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def export_text(df: DataFrame, warehouse: str, report: str, header: bool = True) -> str:
-    """Write a presentation CSV; the old export stays until the new one is complete.
+def export_path(spark: SparkSession, warehouse: str, kind: str, report: str) -> str | None:
+    """Folder of the current ``text`` or ``typed`` export of a report; None if there is none."""
+    place = _report(spark, warehouse, report)[kind]
+    return place and _path(warehouse, "exports", kind, report, place)
+
+
+def _other_place(current: str | None) -> str:
+    return "b" if current == "a" else "a"
+
+
+def _write_text(df: DataFrame, path: str, header: bool) -> None:
+    """Write a presentation CSV, once all of its values are known to be sound.
 
     The first part file holds the header line alone, so the part files in
     order make one text with one header.
     """
-    spark = df.sparkSession
     payload = materialize(text_payload(df))
     if header:
-        names = spark.range(1).coalesce(1).select(*[F.lit(c).alias(c) for c in payload.columns])
+        names = df.sparkSession.range(1).coalesce(1).select(*[F.lit(c).alias(c) for c in payload.columns])
         payload = names.union(payload)
-    path = _path(warehouse, "exports", "text", report)
-    new = _path(warehouse, "exports", "unfinished", f"{report}-{uuid.uuid4().hex[:12]}")
-    (payload.write.option("header", False).option("nullValue", "").option("emptyValue", '""')
+    (payload.write.mode("overwrite").option("header", False).option("nullValue", "").option("emptyValue", '""')
      .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(new))
-    _set_aside(spark, warehouse, path)
-    _move(spark, new, path)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def export_text(df: DataFrame, warehouse: str, report: str, header: bool = True) -> str:
+    """Write a presentation CSV and return its folder; the export before stays current until the new one is complete."""
+    spark = df.sparkSession
+    current = _report(spark, warehouse, report)
+    place = _other_place(current["text"])
+    path = _path(warehouse, "exports", "text", report, place)
+    _write_text(df, path, header)
+    write_record(spark, _record(warehouse, "reports", report), current | {"text": place})
     return path
 
 
@@ -326,8 +318,13 @@ def typed_frame(df: DataFrame) -> DataFrame:
 
 
 def export_typed(df: DataFrame, warehouse: str, report: str) -> str:
-    path = _path(warehouse, "exports", "typed", report)
+    """Write the typed export of a report and return its folder; the one before stays current until then."""
+    spark = df.sparkSession
+    current = _report(spark, warehouse, report)
+    place = _other_place(current["typed"])
+    path = _path(warehouse, "exports", "typed", report, place)
     typed_frame(df).write.mode("overwrite").parquet(path)
+    write_record(spark, _record(warehouse, "reports", report), current | {"typed": place})
     return path
 
 
@@ -360,33 +357,37 @@ def merge_by_policy(old: DataFrame | None, new: DataFrame, keys: Sequence[str],
 
 def publish_merge(new: DataFrame, warehouse: str, name: str, keys: Sequence[str], policy: str) -> DataFrame:
     """Write ``new`` into the target table by policy and return the target as rewritten."""
-    spark = new.sparkSession
-    path = _path(warehouse, "published", name)
-    old = _read_parquet(spark, path)
-    result = materialize(merge_by_policy(old, new, keys, policy))
-    result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    spark, record, path = new.sparkSession, _record(warehouse, "published", name), _path(warehouse, "published", name)
+    table = read_record(spark, record)
+    old = table and read_parts(spark, path, table).drop("part_table")
+    result = materialize(merge_by_policy(old, new, keys, policy)).withColumn("part_table", F.lit(WHOLE))
+    table = write_parts(result, path, "part_table", table, keep=())
+    write_record(spark, record, table)
+    return read_parts(spark, path, table).drop("part_table")
 
 
 def publish_report(df: DataFrame, warehouse: str, report: str, load_date: dt.date,
                    withheld: Sequence[str] = ()) -> DataFrame:
     """Text export, snapshot and typed export of one report; returns (report, row_count, typed_ok).
 
-    The report is materialised once and every sink reads that copy. A failed
-    typed export only logs a warning; columns in ``withheld`` are left out of
-    both exports but kept in the snapshot.
+    The report is materialised once and every sink reads that copy. All three
+    become current together, so no reader sees outputs of two runs. A failed
+    typed export only logs a warning, and the report then has none; columns in
+    ``withheld`` are left out of both exports but kept in the snapshot.
     """
     spark = df.sparkSession
+    current = _report(spark, warehouse, report)
     data = materialize(df)
     shown = data.drop(*withheld)
-    export_text(shown, warehouse, report)
-    snapshot_write(data, warehouse, report, load_date)
-    typed_ok = True
+    text, typed = _other_place(current["text"]), _other_place(current["typed"])
+    _write_text(shown, _path(warehouse, "exports", "text", report, text), header=True)
+    snapshots = _dated(data, _path(warehouse, "snapshots", report), "load_date", load_date, current["snapshots"])
     try:
-        export_typed(shown, warehouse, report)
+        typed_frame(shown).write.mode("overwrite").parquet(_path(warehouse, "exports", "typed", report, typed))
     except Exception as e:  # a BI export failure must not stop the run
-        typed_ok = False
+        typed = None
         log.warning("typed export of %s failed: %s", report, e)
+    write_record(spark, _record(warehouse, "reports", report), {"text": text, "typed": typed, "snapshots": snapshots})
     return spark.createDataFrame(
-        [(report, data.count(), typed_ok)], "report string, row_count bigint, typed_ok boolean"
+        [(report, data.count(), typed is not None)], "report string, row_count bigint, typed_ok boolean"
     )

@@ -40,8 +40,7 @@ def test_refresh_removes_emptied_months(spark, warehouse):
     as_of = D(2026, 8, 31)
     store.stage_initial(spark.createDataFrame([fact(1, D(2026, 5, 1)), fact(2, D(2026, 6, 1))], FACTS), warehouse, "facts")
     store.stage_refresh_window(spark.createDataFrame([fact(2, D(2026, 6, 1))], FACTS), warehouse, "facts", as_of)
-    assert store._path_exists(spark, f"{warehouse}/staged/facts/part_month=202606")
-    assert not store._path_exists(spark, f"{warehouse}/staged/facts/part_month=202605")
+    assert [tuple(r) for r in store.stage_read(spark, warehouse, "facts", ["line_id", "part_month"]).collect()] == [(2, "202606")]
 
 
 def test_backfill_changes_the_table_of_the_daily_refresh(spark, warehouse):

@@ -136,5 +136,5 @@ def test_publish_report_keeps_withheld_column_in_snapshot(spark, warehouse):
     out = store.publish_report(df, warehouse, "daily", D(2026, 9, 15), withheld=("month_close",)).first()
     assert (out["report"], out["row_count"], out["typed_ok"]) == ("daily", 1, True)
     assert "month_close" in store.snapshot_read(spark, warehouse, "daily").columns
-    assert "month_close" not in spark.read.parquet(f"{warehouse}/exports/typed/daily").columns
-    assert "month_close" not in store.read_text_export(spark, f"{warehouse}/exports/text/daily").columns
+    assert "month_close" not in spark.read.parquet(store.export_path(spark, warehouse, "typed", "daily")).columns
+    assert "month_close" not in store.read_text_export(spark, store.export_path(spark, warehouse, "text", "daily")).columns
