@@ -22,6 +22,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 PLAIN = regex.compile(r"[\x01-ɏ]*")
 END, STOP = "</w>", "\0"
+WORD_BYTES = 200  # what a known word takes besides its letters and ids
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,7 +40,7 @@ def byte_letters() -> dict[str, int]:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the vocabulary at ``path``."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 32 << 20):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -52,8 +53,13 @@ class WordEncoder:
         self.pairs = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self.is_end = np.zeros(max(ranks.values()) + 1, bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith(END)]] = True
-        self.known: dict[str, bytes] = {"": b""}
         self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory of known words, as a task should when it ends."""
+        self.known: dict[str, bytes] = {"": b""}
+        self.held = 0
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words."""
@@ -74,14 +80,15 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         known = self.known
         if new := {w for w in words if w not in known}:
-            if len(known) > self.limit:
-                self.known = known = {"": b""}
-                new = set(words)
+            if self.held > self.limit:
+                self.forget()
+                known, new = self.known, set(words)
             self._learn([*new])
+            self.held += sum(WORD_BYTES + 2 * len(w) + len(known[w]) for w in new)
         return b"".join(map(known.__getitem__, words))
 
 
 @cache
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and file; its memory of words is kept between tasks."""
+    """One encoder per Python worker and file."""
     return WordEncoder(path)

@@ -28,7 +28,7 @@ BANDS, ROWS = 12, 3
 FREQUENCY_BUCKETS = 1 << 20
 VARIATES = 1 << 14
 IDF_SPAN = 0.1
-BLOCK_TEXTS, BLOCK_SHINGLES = 1 << 10, 1 << 20
+BLOCK_TEXTS, BLOCK_SHINGLES = 1 << 9, 1 << 18
 FEATURES = 1 << 12
 
 
@@ -102,7 +102,9 @@ def _signatures(docs: DataFrame, idf: np.ndarray, shingle_words: int) -> DataFra
                 buckets = buckets ^ (buckets >> np.uint64(31))
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "node": pdf["node"], "buckets": list(buckets.view(np.int64)), "size": sizes})
 
-    return docs.mapInPandas(sign, "doc_id long, node binary, buckets array<long>, size long")
+    # Ids travel as text: pandas would turn whole numbers beside a null into rounded ones.
+    signed = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(sign, "doc_id string, node binary, buckets array<long>, size long")
+    return signed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def shared_buckets(texts: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ from spendcast.llm.encoding import WORD_VOCABULARY, tokenizer_file, word_encoder
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-GROUP_DOCUMENTS = 2000
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, group_id long"
-PACKED = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
+GROUP_CHARS = 6_000_000
+# Ids travel as text: pandas would turn whole numbers beside a null into rounded ones.
+PIECES = "doc_id string, start long, length long, doc_tokens long, ids binary, group_id long"
+PACKED = "doc_id string, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 
 
 class RoomTree:
@@ -63,23 +65,28 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def _pieces(docs: DataFrame, vocabulary: str, capacity: int, groups: int) -> DataFrame:
-    """Token ids of each document with its end token, cut at every ``capacity`` ids."""
+    """Token ids of each document with its end token, cut at every ``capacity`` ids, and a random group for each piece.
+
+    The group follows from the task and the number of the piece in it, so a
+    repeated task gives the same ones and repeated rows are spread like others.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end, width = word_encoder(vocabulary), np.array([END_TOKEN], "<u4").tobytes(), 4 * capacity
+        rng = np.random.default_rng(TaskContext.get().partitionId())
         for pdf in batches:
             rows = []
             for doc_id, text in zip(pdf["doc_id"], pdf["text"], strict=True):
                 ids = encoder.encode(text) + end
                 rows += [(doc_id, at // 4, len(ids) // 4, ids[at : at + width]) for at in range(0, len(ids), width)]
             out = pd.DataFrame(rows, columns=["doc_id", "start", "doc_tokens", "ids"])
-            yield out.assign(length=out["ids"].str.len() // 4, group_id=0)[["doc_id", "start", "length", "doc_tokens", "ids", "group_id"]]
+            yield out.assign(length=out["ids"].str.len() // 4, group_id=rng.integers(groups, size=len(out)))[["doc_id", "start", "length", "doc_tokens", "ids", "group_id"]]
+        encoder.forget()
 
-    pieces = docs.select("doc_id", "text").mapInPandas(cut, PIECES)
-    return pieces.withColumn("group_id", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS, group_chars: int = GROUP_CHARS) -> DataFrame:
     """One row per piece: doc_id, start, length, doc_tokens, ids, sequence_id and offset.
 
     ``ids`` are the piece's tokens as little-endian unsigned 32-bit numbers;
@@ -89,7 +96,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     rows are packed as often as they occur; other columns are ignored.
     """
     limit_batches(docs.sparkSession)
-    groups = max(1, round(docs.count() / group_documents))
+    chars = docs.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)).first()[0]
+    groups = max(1, round((chars or 0) / group_chars))
     pieces = _pieces(docs, vocabulary or tokenizer_file(WORD_VOCABULARY), capacity, groups)
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -98,7 +106,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
         pdf["sequence_id"] = pdf["group_id"] * 2**32 + bins
         return pdf[[c.split()[0] for c in PACKED.split(", ")]]
 
-    return pieces.groupBy("group_id").applyInPandas(pack, PACKED)
+    packed = pieces.groupBy("group_id").applyInPandas(pack, PACKED)
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packing_report(spark, tables_dir: str) -> DataFrame:

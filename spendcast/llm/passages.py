@@ -5,11 +5,16 @@ whose hash of ``ANCHOR_WORDS`` words is the smallest of a window. Two
 documents that share ``MIN_WORDS`` words in a row select the same position
 inside them. The suffixes are sorted over the cluster, neighbours in the order
 are compared, and each match is extended word by word to both sides.
+
+A passage may end in a notice that many other documents hold too. Its suffixes
+then lie apart among all holders of the notice, so suffixes of frequent anchors
+that match nothing are sorted once more, by the words before the anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,6 +32,8 @@ MIN_WORDS = 50
 ANCHOR_WORDS = 16
 SIDE = MIN_WORDS - ANCHOR_WORDS
 SUFFIXES = "anchor long, context binary, doc_id long, text_key long, at int"
+NO_ID = -(2**63)  # stands for a null doc_id inside tasks, where pandas would make all ids inexact
+OUTER, AGAIN = -1, -2  # in place of a match's first word: compare with other partitions; compare in the other order
 MATCHES = "doc_id long, text_key long, first int, until int, source_doc_id long, source_key long, anchor long, context binary, at int"
 
 
@@ -92,21 +99,23 @@ def _equal_run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches among the suffixes of one partition in sorted order, and the outer rows of the partition.
+def _compare(batches: Iterator[pd.DataFrame], backwards: bool = False) -> Iterator[pd.DataFrame]:
+    """Matches among the suffixes of one partition in sorted order, and the rows to be compared once more.
 
     Each suffix is compared with the nearest suffix of another document on
     both sides and with the first document of its run, where a run is a series
     of neighbours that match. The partner with the smallest doc_id counts.
-    Rows with a context are candidates for matches with other partitions.
+    Rows with a context are the outer ones of the partition and, unless
+    ``backwards`` says that the words before the anchor come first in the
+    order, those of anchors in three or more documents that match nothing.
     """
     if not (parts := [x for x in batches if len(x)]):
         return
     pdf = pd.concat(parts, ignore_index=True)
     n, anchor = len(pdf), pdf["anchor"].to_numpy()
-    doc = pdf["doc_id"].fillna(-(2**63)).to_numpy(np.int64)
+    doc = pdf["doc_id"].to_numpy(np.int64)
     key = pdf["text_key"].to_numpy()
-    context = np.frombuffer(b"".join(pdf["context"]), np.uint16).reshape(n, 2, SIDE)
+    context = np.frombuffer(b"".join(pdf["context"]), np.uint16).reshape(n, 2, SIDE)[:, :: -1 if backwards else 1]
     index = np.arange(n)
 
     def match(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,8 +147,15 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hit = first >= 0
     found = pdf.loc[hit, ["doc_id", "text_key"]].assign(first=first[hit], until=until[hit], source_doc_id=pd.Series(best_doc[hit], dtype="Int64").to_numpy(), source_key=best_key[hit], anchor=0, context=None, at=0)
     yield found
+    columns = [f.split()[0] for f in MATCHES.split(", ")]
     outer = pdf.iloc[np.unique([0, keeper[run[0]], keeper[run[-1]], n - 1])]
-    yield outer.assign(first=-1, until=-1, source_doc_id=None, source_key=None)[[f.split()[0] for f in MATCHES.split(", ")]]
+    yield outer.assign(first=OUTER, until=OUTER, source_doc_id=None, source_key=None)[columns]
+    if not backwards:
+        of = np.cumsum(np.r_[True, anchor[1:] != anchor[:-1]]) - 1
+        documents = np.bincount(of[starts])
+        documents[[0, -1]] = 3  # may go on in the next partition
+        again = pdf[~hit & (documents[of] > 2)]
+        yield again.assign(first=AGAIN, until=AGAIN, source_doc_id=None, source_key=None)[columns]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -153,23 +169,30 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     both doc_id and text count as one document; a null doc_id sorts first.
     """
     limit_batches(docs.sparkSession)
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("text is not null")
+    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where("text is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ("anchor", "context", "doc_id", "text_key", "at")
-    suffixes = rows.mapInArrow(_suffixes, SUFFIXES)
-    found = materialize(suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(_compare, MATCHES))
-    outer = found.where("context is not null").select(*order).distinct()
-    across = outer.coalesce(1).sortWithinPartitions(*order).mapInPandas(_compare, MATCHES)
-    matches = found.union(across).where("context is null")
-    return _merged(matches)
+
+    def compared(suffixes: DataFrame, backwards: bool) -> tuple[DataFrame, DataFrame]:
+        """Matches of neighbours, within and across partitions, and all that was found within."""
+        compare = partial(_compare, backwards=backwards)
+        found = materialize(suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(compare, MATCHES))
+        outer = found.where(F.col("first") == OUTER).select(*order).distinct()
+        across = outer.coalesce(1).sortWithinPartitions(*order).mapInPandas(compare, MATCHES)
+        return found.union(across).where("first >= 0"), found
+
+    matches, found = compared(rows.mapInArrow(_suffixes, SUFFIXES), backwards=False)
+    half = 2 * SIDE
+    turned = F.concat(F.substring("context", half + 1, half), F.substring("context", 1, half))
+    again = found.where(F.col("first") == AGAIN).select(*order).withColumn("context", turned)
+    return _merged(matches.union(compared(again, backwards=True)[0]))
 
 
 def _merged(matches: DataFrame) -> DataFrame:
     """Join overlapping matches of a document that agree on whether the document keeps the words."""
-    null_id = F.lit(-(2**63))
-    source = F.when(F.col("source_doc_id") != null_id, F.col("source_doc_id"))
-    kept = F.col("doc_id").eqNullSafe(source) & (F.col("text_key") == F.col("source_key"))
-    spans = matches.select("doc_id", "text_key", "first", "until", source.alias("source_doc_id"), kept.alias("kept")).distinct()
+    doc_id, source = (F.nullif(F.col(c), F.lit(NO_ID)).alias("doc_id") for c in ("doc_id", "source_doc_id"))
+    kept = (F.col("doc_id") == F.col("source_doc_id")) & (F.col("text_key") == F.col("source_key"))
+    spans = matches.select(doc_id, "text_key", "first", "until", source.alias("source_doc_id"), kept.alias("kept")).distinct()
     document = ("doc_id", "text_key", "kept")
     before = W.partitionBy(*document).orderBy("first", "until")
     reach = F.max("until").over(before.rowsBetween(W.unboundedPreceding, -1))

@@ -6,6 +6,7 @@ import base64
 from functools import cache
 
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 1024
+#: White space that the library's pattern matching has no room for.
+LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
 
 
 @cache
@@ -29,6 +32,21 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_count(encoding: tiktoken.Encoding, text: str | None) -> int:
+    """Number of tokens of a whole text; null and empty texts have none.
+
+    Very long white space is encoded apart, as the one piece that the pattern
+    makes of it: all of it, but for the last character where a word follows.
+    """
+    count, at = 0, 0
+    for space in LONG_SPACE.finditer(text or ""):
+        end = space.end() - (space.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : space.start()]))
+        count += len(encoding._encode_single_piece(text[space.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:])) if text else 0
+
+
 def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(tokens, documents): how many documents have each encoded length; a null text has length 0."""
     path = vocabulary or tokenizer_file(BYTE_VOCABULARY)
@@ -36,7 +54,7 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     @F.pandas_udf(T.LongType())
     def length(texts: pd.Series) -> pd.Series:
         encoding = byte_encoding(path)
-        return pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([token_count(encoding, t) for t in texts], dtype="int64")
 
     return docs.select(length("text").alias("tokens")).groupBy("tokens").agg(F.count("*").alias("documents"))
 

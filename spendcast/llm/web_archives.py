@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,9 @@ ARC_FIELDS = {
     b"2": ["url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"],
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = "record_id string, url string, ip string, date string, block binary, payload_digest string"
+RECORD = "record_id string, url string, ip string, date string, block binary, payload_digest string, problem string"
+#: Start of a header line: URL, address and a date of 14 digits, after a line break.
+HEADER = re.compile(rb"\n(?=\S+ \S+ \d{14} [^\n]* \d+\n)")
 ARCHIVE_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 16
 
@@ -44,13 +47,21 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def read_arc(content: bytes, skip_damage: bool = False) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, header fields, block) of each record after the version record of one ARC archive.
 
-    A header line with the wrong number of fields or a length that passes the
-    end of the archive raises an error that names the offset.
+    The version record's own header line has the fields of either version. A
+    header line with the wrong number of fields or a length that passes the
+    end of the archive raises an error that names the offset; to skip such
+    damage gives empty fields for it, and goes on at the next header line.
     """
-    data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+    try:
+        data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+    except (EOFError, OSError, zlib.error):
+        if not skip_damage:
+            raise
+        yield 0, {}, b""
+        return
     at, fields = 0, ARC_FIELDS[b"1"]
     while at < len(data):
         end = data.find(b"\n", at)
@@ -59,13 +70,18 @@ def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             at += len(line) + 1
             continue
         first = at == 0 and line.startswith(b"filedesc://")
-        names = ARC_FIELDS[b"1"] if first else fields
         values = line.decode("utf-8", "replace").split(" ")
+        names = ARC_FIELDS[b"2"] if first and len(values) > len(ARC_FIELDS[b"1"]) else ARC_FIELDS[b"1"] if first else fields
         if len(values) != len(names) or not values[-1].isdigit() or end + 1 + int(values[-1]) > len(data):
-            raise ValueError(f"no ARC record at offset {at}")
+            if not skip_damage:
+                raise ValueError(f"no ARC record at offset {at}")
+            yield at, {}, b""
+            following = HEADER.search(data, at + 1)
+            at = following.end() if following else len(data)
+            continue
         block = data[end + 1 : end + 1 + int(values[-1])]
         if first:
-            fields = ARC_FIELDS[block.split(b" ", 1)[0]]
+            fields = ARC_FIELDS.get(block.split(b" ", 1)[0], names)
         else:
             yield at, dict(zip(names, values, strict=True)), block
         at = end + 1 + len(block)
@@ -76,17 +92,22 @@ def arc_records(archives: DataFrame) -> DataFrame:
 
     Identifiers follow from the archive's name and the record's offset, so a
     repeated run gives the same ones. Archives with null content have no records.
+    A damaged stretch of an archive is one row, with ``problem`` set and no
+    block; the records after it are read like any others.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for name, content in zip(pdf["name"], pdf["content"], strict=True):
                 rows = []
-                for offset, fields, block in read_arc(content or b""):
+                for offset, fields, block in read_arc(content or b"", skip_damage=True):
+                    if not fields:
+                        rows.append((None,) * 6 + (f"no ARC record in {name} at offset {offset}",))
+                        continue
                     d = fields["date"]
                     date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
                     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset}')}>"
-                    rows.append((record_id, fields["url"], fields["ip"], date, block, digest(payload_of(block)[1])))
+                    rows.append((record_id, fields["url"], fields["ip"], date, block, digest(payload_of(block)[1]), None))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
 
     return archives.select("name", "content").mapInPandas(read, RECORD)
@@ -127,7 +148,10 @@ def warc_record(record_id: str, url: str, ip: str, date: str, block: bytes, payl
 
 
 def warc_archives(records: DataFrame) -> DataFrame:
-    """(name, content) of WARC archives of about ARCHIVE_BYTES each that hold all ``records`` with refers_to."""
+    """(name, content) of WARC archives of about ARCHIVE_BYTES each that hold all ``records`` with refers_to.
+
+    Rows without a block, which stand for damage, are left out.
+    """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, size = [], 0
@@ -147,7 +171,7 @@ def warc_archives(records: DataFrame) -> DataFrame:
             yield archive()
 
     columns = ["record_id", "url", "ip", "date", "block", "payload_digest", "refers_to"]
-    return records.select(*columns).mapInPandas(write, "name string, content binary")
+    return records.where("block is not null").select(*columns).mapInPandas(write, "name string, content binary")
 
 
 def _members(content: bytes) -> Iterator[bytes]:

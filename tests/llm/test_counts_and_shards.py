@@ -30,6 +30,14 @@ def test_lengths_of_odd_rows(odd, nothing):
     assert token_lengths.length_curve(token_lengths.length_histogram(nothing)).collect() == []
 
 
+def test_long_white_space_counts_as_in_the_library():
+    encoding = token_lengths.byte_encoding(token_lengths.tokenizer_file(token_lengths.BYTE_VOCABULARY))
+    for space in (" ", "\t", "\n", " \n\u3000"):
+        for text in (f"a{space * 200_000}b", f"{space * 200_000}", f"x y.{space * 150_000}-{space * 150_000}"):
+            assert token_lengths.token_count(encoding, text) == len(encoding.encode_ordinary(text))
+        assert token_lengths.token_count(encoding, f"a {space * 1_000_000} b") > 1000
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, monkeypatch):
     monkeypatch.setattr(sharding, "BLOCK_ITEMS", 50)
     texts = [prose(i % 250, 5 + i % 90) for i in range(400)] + [prose(3, 8)] * 5

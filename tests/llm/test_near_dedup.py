@@ -44,6 +44,12 @@ def test_one_document_of_each_class_stays_with_its_columns(spark, odd):
     assert {r["node"] for r in kept.collect()} == {"n"}
 
 
+def test_ids_stay_exact_beside_a_null_id(spark):
+    ids = [2**53 + 1, 2**53 + 3, None]
+    got = near_dedup.near_duplicate_classes(rows(spark, [prose(1, 40), prose(2, 40), prose(3, 40)], ids)).collect()
+    assert {(r["doc_id"], r["class_id"]) for r in got} == {(i, i) for i in ids}
+
+
 def test_odd_rows_have_classes(odd, nothing):
     got = near_dedup.near_duplicate_classes(odd).collect()
     assert len(got) == odd.count()

@@ -21,7 +21,7 @@ def library_ids(texts: list[str]) -> list[list[int]]:
 
 def test_pieces_make_up_the_documents_and_fill_sequences(spark, odd):
     texts = [prose(i, 25 * (i % 40)) for i in range(300)]
-    pieces = packing.pack_documents(rows(spark, texts), group_documents=100).toPandas()
+    pieces = packing.pack_documents(rows(spark, texts), group_chars=sum(map(len, texts)) // 3).toPandas()
     ids = {d: np.frombuffer(b"".join(p.sort_values("start")["ids"]), "<u4").tolist() for d, p in pieces.groupby("doc_id")}
     assert ids == {i: [*x, 1] for i, x in enumerate(library_ids(texts))}
     for _, p in pieces.sort_values("offset").groupby("sequence_id"):
@@ -39,6 +39,15 @@ def test_real_lengths_leave_little_padding(spark, sf01):
     assert lengths.sum() / (2048 * len(lengths)) > 0.99
 
 
+def test_repeated_rows_and_long_texts_are_spread_over_groups(spark):
+    """Ids too large for a double stay exact beside a null id."""
+    ids = [2**53 + 1, None] * 300
+    got = packing.pack_documents(rows(spark, ["the same words again"] * 600, ids), group_chars=2000).toPandas()
+    assert (got["sequence_id"] // 2**32).value_counts().max() < 300
+    counts = packing.pack_documents(rows(spark, ["x", "x"], [2**53 + 1, None])).groupBy("doc_id").count().collect()
+    assert {r["doc_id"] for r in counts} == {2**53 + 1, None}
+
+
 def test_an_empty_table_has_no_pieces(nothing):
     assert packing.pack_documents(nothing).collect() == []
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
+
 from spendcast.llm import passages
 from tests.llm.conftest import prose, rows
 
@@ -34,6 +36,26 @@ def test_finds_all_shared_passages_and_leaves_one_copy(spark):
     assert all(left[i] == texts[i] for i in [*range(8), 10, 13, 16])
 
 
+@pytest.mark.parametrize(("own", "notice"), [(10, 45), (15, 40), (25, 45), (25, 25), (40, 30)])
+def test_passages_that_end_or_start_with_a_frequent_notice_are_found(spark, own, notice):
+    """Pairs of documents share some words beside a notice that 300 others hold as well."""
+    common = prose(7000, notice)
+    texts = [f"{prose(100 + i, 30)} {common} {prose(500 + i, 30)}" for i in range(300)]
+    for i in range(40):
+        shared = f"{prose(2000 + i, own)} {common}" if i % 2 else f"{common} {prose(2000 + i, own)}"
+        texts += [f"{prose(3000 + 2 * i + k, 30)} {shared} {prose(4000 + 2 * i + k, 30)}" for k in (0, 1)]
+    found = {r["doc_id"] for r in passages.repeated_passages(rows(spark, texts)).where(f"n_words >= {own + notice}").collect()}
+    assert found <= set(range(300, 380)) and len(found) >= 0.9 * 80
+
+
+def test_ids_stay_exact_beside_a_null_id(spark):
+    passage, big = prose(8000, 70), 2**53 + 1
+    docs = rows(spark, [f"{prose(i, 20)} {passage}" for i in range(3)], [big, big + 2, None])
+    assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} == {big, big + 2, None}
+    left = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(docs).collect()}
+    assert set(left) == {big, big + 2, None} and sum(passage in t for t in left.values()) == 1
+
+
 def test_odd_rows_stay_as_they_are(odd, nothing):
     assert passages.repeated_passages(odd).collect() == []
     kept = passages.drop_repeated_passages(odd)
