@@ -1,9 +1,9 @@
 """Benchmark items that leaked into documents: n-gram seeds, then local alignment.
 
-A test item is looked up by all its word pairs. Wherever a document holds as
-many of them close together as a similar copy must have, the passage around
-them is aligned with the whole item by Smith-Waterman, so copies with changed,
-added or missing words are found too.
+A test item is looked up by its rare word pairs. A copy that is similar enough
+shares so many pairs with the item that some must be among the rare ones. Where
+they lie close together, the passage around them is aligned with the whole item
+by Smith-Waterman, so copies with changed, added or missing words are found too.
 """
 
 from __future__ import annotations
@@ -24,11 +24,16 @@ SEED_WORDS = 2
 SIMILARITY = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
 ITEMS_PER_PASS = 50_000
+RARE_SEEDS = 3  # rare seeds that a passage must hold, if every similar copy does
 
 
 @dataclass(frozen=True)
 class Items:
-    """Test items as word codes, and their seeds: sorted n-gram hashes with the item and place of each."""
+    """Test items as word codes, and their rare seeds: sorted n-gram hashes with the item and place of each.
+
+    Every copy of an item shares at least ``shared`` of its n-grams and at
+    least ``rare`` of its seeds.
+    """
 
     ids: list[int | None]
     words: list[np.ndarray]
@@ -36,18 +41,31 @@ class Items:
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    shared: np.ndarray
+    rare: np.ndarray
+
 
+def read_items(rows: list[tuple[int | None, str | None]], similarity: float = SIMILARITY) -> Items:
+    """Items with their rare n-grams as seeds; items without a word have no seeds, short ones a single seed.
 
-def read_items(rows: list[tuple[int | None, str | None]]) -> Items:
-    """Items with all their n-grams as seeds; items without a word have no seeds, short ones a single seed."""
+    If every copy shares k n-grams with an item, it shares r of those that are
+    left without the k - r which most items hold.
+    """
     codes = WordCodes()
     words = [codes.of(text) for _, text in rows]
     grams = [ngram_codes(w, SEED_WORDS) for w in words]
     item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
     place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, int)])
     seeds = np.concatenate(grams or [np.zeros(0, np.uint64)])
-    order = np.argsort(seeds, kind="stable")
-    return Items([i for i, _ in rows], words, np.array([len(w) for w in words], np.int64), seeds[order], item[order], place[order])
+    sizes = np.array([len(w) for w in words], np.int64)
+    shared = least_seeds(sizes, similarity)
+    rare = np.minimum(shared, RARE_SEEDS)
+    _, which, holders = np.unique(seeds, return_inverse=True, return_counts=True)
+    order = np.lexsort((place, -holders[which], item))
+    rank = np.arange(len(order)) - np.searchsorted(item, item[order])
+    order = order[rank >= (shared - rare)[item[order]]]
+    order = order[np.argsort(seeds[order], kind="stable")]
+    return Items([i for i, _ in rows], words, sizes, seeds[order], item[order], place[order], shared, rare)
 
 
 def _found(grams: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -64,7 +82,7 @@ def least_seeds(size: np.ndarray, similarity: float) -> np.ndarray:
     ``size``. One seed is always asked for, so an item of up to five words is
     missed where no two of its words are left side by side.
     """
-    return np.maximum(np.ceil((MATCH * similarity - 1) * size - 1 - 1e-9), 1)
+    return np.maximum(np.ceil((MATCH * similarity - 1) * size - 1 - 1e-9), 1).astype(np.int64)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
@@ -92,7 +110,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 def _leaks(words: np.ndarray, items: Items, similarity: float) -> list[tuple[int | None, float, int, int]]:
     """The best match of every item that has enough seeds close together in the text, if it is similar enough.
 
-    A similar copy has at most ``spare`` words added, which bounds the passage to align.
+    A similar copy has at most ``spare`` words added or left out, which bounds
+    how far its seeds can shift against each other, and the passage to align.
     """
     grams = ngram_codes(words, SEED_WORDS)
     hits = _found(grams, items.seeds)
@@ -103,19 +122,25 @@ def _leaks(words: np.ndarray, items: Items, similarity: float) -> list[tuple[int
     item, begins = items.item[seed], np.repeat(hits, high - low) - items.place[seed]
     order = np.lexsort((begins, item))
     item, begins = item[order], begins[order]
-    out = []
-    size = items.sizes[item]
-    apart = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > size[1:])])
-    until = np.r_[apart[1:], len(item)]
-    enough = until - apart >= least_seeds(size[apart], similarity)
-    found: dict[int, tuple[float, int, int]] = {}
-    for a, b in zip(apart[enough], until[enough], strict=True):
-        i, m = int(item[a]), int(size[a])
-        spare = int(MATCH * (1 - similarity) * m) + 1
-        first = max(0, int(begins[a]) - spare)
-        share, start, end = align(items.words[i], words[first : int(begins[b - 1]) + m + spare])
+    spare = (MATCH * (1 - similarity) * items.sizes).astype(np.int64) + 1
+    last = np.arange(len(item)) + items.rare[item] - 1
+    near = last < len(item)
+    near[near] = (item[last[near]] == item[near]) & (begins[last[near]] - begins[near] <= spare[item[near]])
+    if not near.any():
+        return []
+    # Passages whose seeds lie close enough, joined where they overlap.
+    first, last = np.flatnonzero(near), last[near]
+    new = np.r_[True, (item[first[1:]] != item[first[:-1]]) | (begins[first[1:]] - begins[last[:-1]] > spare[item[first[1:]]])]
+    out, found = [], {}
+    for a, b in zip(first[new].tolist(), last[np.r_[new[1:], True]].tolist(), strict=True):
+        i = int(item[a])
+        at = max(0, int(begins[a]) - int(spare[i]))
+        passage = slice(at, int(begins[b]) + int(items.sizes[i] + spare[i]))
+        if np.isin(ngram_codes(items.words[i], SEED_WORDS), grams[passage]).sum() < items.shared[i]:
+            continue
+        share, start, end = align(items.words[i], words[passage])
         if share >= similarity and share > found.get(i, (0,))[0]:
-            found[i] = (share, first + start, first + end)
+            found[i] = (share, at + start, at + end)
     for i, (share, start, end) in found.items():
         out.append((items.ids[i], share, start, end - start))
     return out
@@ -139,7 +164,7 @@ def leaks(text: Column, items: Items, spark, similarity: float = SIMILARITY) ->
     return find(text)
 
 
-def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
+def _passes(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> Iterator[Items]:
     """The distinct test items with their seeds, at most ITEMS_PER_PASS at a time.
 
     The items are sent to the tasks, so their number is bounded; a larger
@@ -150,7 +175,7 @@ def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     blocks = max(1, -(-items.count() // ITEMS_PER_PASS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield read_items([(r["item_id"], r["text"]) for r in rows])
+        yield read_items([(r["item_id"], r["text"]) for r in rows], similarity)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -161,7 +186,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     looked for; repeated documents give repeated rows. Other columns are ignored.
     """
     found = None
-    for items in _passes(docs, benchmark):
+    for items in _passes(docs, benchmark, similarity):
         rows = docs.select("doc_id", F.explode(leaks(F.col("text"), items, docs.sparkSession, similarity)).alias("leak")).select("doc_id", "leak.*")
         found = rows if found is None else found.union(rows)
     return found
