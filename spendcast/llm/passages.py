@@ -232,9 +232,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spans = repeated_passages(docs).where("not kept").groupBy("doc_id", "text_key").agg(F.collect_list("first_word").alias("firsts"), F.collect_list("n_words").alias("counts"))
     spans = materialize(spans).select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "firsts", "counts")
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
-    joined = keyed.join(spans, keyed["doc_id"].eqNullSafe(spans["cut_id"]) & (keyed["text_key"] == spans["cut_key"]), "left")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    # Hashing the small side spares Spark from sorting whole texts, and only texts to be cut go to Python.
+    joined = keyed.join(spans.hint("shuffle_hash"), keyed["doc_id"].eqNullSafe(spans["cut_id"]) & (keyed["text_key"] == spans["cut_key"]), "left")
     is_cut = F.col("firsts").isNotNull()
-    cut = joined.withColumn("text", F.when(is_cut, _cut("text", "firsts", "counts")).otherwise(F.col("text"))).where(~is_cut | (F.length("text") > 0))
+    text = F.col("row.text")
+    cut = joined.withColumn("text", F.when(is_cut, _cut(F.when(is_cut, text), "firsts", "counts")).otherwise(text)).where(~is_cut | (F.length("text") > 0))
     new = {"text": F.col("text"), "n_chars": F.when(is_cut, F.length("text").cast("long"))}
     return cut.select(*[F.coalesce(new[c], F.col(f"row.`{c}`")).alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns])
