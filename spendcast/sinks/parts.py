@@ -41,17 +41,21 @@ def part_values(table: dict | None) -> set[str | None]:
     return {v for place in PLACES for v in table[place]} if table else set()
 
 
-def write_parts(rows: DataFrame, path: str, column: str, table: dict | None, keep: Collection[str | None]) -> dict[str, Any]:
+def write_parts(rows: DataFrame, path: str, column: str, table: dict | None, keep: Collection[str | None],
+                sort: str | None = None) -> dict[str, Any]:
     """Write ``rows`` as new versions of the parts that ``column`` names; returns the table's new description.
 
     Of the parts that ``table`` describes, those in ``keep`` stay, unless
     ``rows`` replaces them, and all others go. The change takes effect once the
     description is saved. ``rows`` is read twice, first for its parts alone.
+    With ``sort``, files hold their rows in the order of that column.
     """
     rows = rows.withColumn(column, F.col(column).cast("string"))
     values = [r[0] for r in rows.select(column).distinct().collect()]
     in_a = set(table["a"]) if table else set()
     placed = rows.withColumn(PLACE, F.when(member(column, in_a), "b").otherwise("a")).hint("rebalance", F.col(column))
+    if sort:
+        placed = placed.repartitionByRange(column, sort).sortWithinPartitions(column, PLACE, sort)
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column, PLACE).parquet(path)
     stay = [v for v in part_values(table) if v in keep and v not in values]
     fields = StructType([f for f in rows.schema if f.name != column])
