@@ -27,6 +27,7 @@ from spendcast.functions.columns import trim_ws
 from spendcast.operators.calendar import adjust_for_special_days, with_day_flags
 from spendcast.operators.facts import map_taxonomy
 from spendcast.operators.forecast import WINDOW_DAYS
+from spendcast.session import spread
 
 
 def visible_daily_totals(outpatient_auth: DataFrame, code_maps: DataFrame, lo: dt.date, hi: dt.date,
@@ -36,7 +37,7 @@ def visible_daily_totals(outpatient_auth: DataFrame, code_maps: DataFrame, lo: d
     Only dates in ``[as_of - window_days, as_of]`` are produced, which is all
     the daily projection reads.
     """
-    rows = outpatient_auth.filter(F.col("batch_date") <= F.lit(hi))
+    rows = spread(outpatient_auth.filter(F.col("batch_date") <= F.lit(hi)), "line_id")
     known_from = F.when(
         F.col("process_date").isNotNull(), F.greatest(F.col("batch_date"), F.col("process_date"))
     )
