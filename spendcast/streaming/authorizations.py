@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.operators import facts
+from spendcast.operators.recurring import split_by_keys
 from spendcast.session import run_tables
 from spendcast.sinks import store
 
@@ -60,8 +61,10 @@ class AuthorizationStreamSink:
             low, high = incoming.agg(F.min("line_id"), F.max("line_id")).first()
             ids = incoming.select(F.col("line_id").alias("incoming_id")).distinct()
             near = earlier.where(F.col("line_id").isNull() | F.col("line_id").between(low, high))
-            found = near.join(ids, F.col("line_id").eqNullSafe(F.col("incoming_id")), "left_semi")
-            before = store.materialize(facts.current_lines(found, FAR_FUTURE))
+            incoming_again = F.col("line_id").eqNullSafe(F.col("incoming_id"))
+            known = near.select("line_id").join(ids, incoming_again, "left_semi")  # ids alone, then the few rows
+            found = split_by_keys(near, known, ["line_id"])[0].join(ids, incoming_again, "left_semi")
+            before = store.materialize(facts.current_lines(store.materialize(found), FAR_FUTURE))
             after = before.unionByName(incoming)
         signed = facts.current_lines(after, FAR_FUTURE).select(*SERIES, "qty", F.lit(1).alias("sign"))
         if earlier is not None:
