@@ -10,6 +10,7 @@ from spendcast.operators import facts, recurring
 from spendcast.operators.replay import visible_daily_totals
 from spendcast.plans.ledger import LedgerRun, refresh_ledger
 from spendcast.plans.outpatient import OutpatientRun
+from spendcast.sinks import parts, store
 from spendcast.sources.tables import Tables
 from spendcast.streaming.authorizations import AuthorizationStreamSink
 
@@ -63,3 +64,14 @@ def test_totals_of_a_large_extract_equal_those_of_a_small_one(spark, sf001, ware
     for number, batch in enumerate([raw.where(day <= early), raw.where((day > early) & (day <= late))]):
         sink(batch, number)
     assert _rows(sink.daily_totals(spark)) == series
+
+
+def test_large_tables_are_written_to_their_parts_without_a_shuffle(lines, spark, warehouse, monkeypatch):
+    monkeypatch.setattr(parts, "LARGE_TABLE", 0)
+    plans = []
+    write = parts.DataFrame.hint
+    monkeypatch.setattr(type(lines), "hint", lambda self, *a: plans.append(a) or write(self, *a))
+    store.stage_initial(lines, warehouse, "lines", date_col="batch_date")
+    assert not plans
+    assert _rows(store.stage_read(spark, warehouse, "lines")) == _rows(lines)
+    assert spark.conf.get(parts.OPEN_FILES) == "0"
