@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.columns import trim_ws
 from spendcast.operators import facts
+from spendcast.operators.recurring import split_by_keys
 from spendcast.plans.outpatient import DEFAULT_AS_OF, OutpatientRun
 from spendcast.session import materialize, run_tables, scratch_warehouse
 from spendcast.sinks.parts import member, part_values, read_parts, write_parts
@@ -58,15 +59,20 @@ def refresh_ledger(tables: Tables, warehouse: str, as_of: dt.date) -> int:
         raw = raw.filter(F.col("batch_date") > F.lit(latest))
     with run_tables(spark):
         # Rows that differ only in columns left out here count as often as they occur.
-        new = materialize(facts.current_lines(raw, as_of).groupBy(*LINE).agg(F.count("*").alias("lines")))
-        known = new.agg(F.max("batch_date"), F.min("line_id"), F.max("line_id"), F.count_distinct("line_id")).first()
+        several, single = facts.current_parts(raw, as_of)
+        new = several.groupBy(*LINE).agg(F.count("*").alias("lines"))
+        if single is not None:
+            new = new.union(single.select(*LINE, F.lit(1).cast("long")))
+        new = materialize(new)
+        known = new.agg(F.max("batch_date"), F.min("line_id"), F.max("line_id")).first()
         if known[0] is None:
             return 0
+        ids = new.select("line_id").distinct()
         change = _totals(new, 1)
         if book["lines"]:
             # Stored lines are sorted by id, so the range skips most of them where new lines have near ids.
             stored = read_parts(spark, lines_path, book["lines"]).filter(F.col("line_id").between(known[1], known[2]))
-            earlier = stored.join(new.select("line_id").distinct(), "line_id", "left_semi")
+            earlier = materialize(split_by_keys(stored, ids, ["line_id"])[0].join(ids, "line_id", "left_semi"))
             change = change.union(_totals(facts.current_lines(earlier, as_of), -1))
         month = F.date_format("process_date", "yyyyMM")
         sums = [F.sum("qty").alias("qty"), F.sum("lines").alias("lines")]
@@ -82,7 +88,7 @@ def refresh_ledger(tables: Tables, warehouse: str, as_of: dt.date) -> int:
             "lines": write_parts(rows, lines_path, "part_batch", book["lines"], part_values(book["lines"]), sort="line_id"),
             "totals": write_parts(totals, totals_path, "part_month", book["totals"], part_values(book["totals"]) - touched),
         })
-    return known[3]
+        return ids.count()
 
 
 class LedgerRun(OutpatientRun):
