@@ -27,6 +27,7 @@ from spendcast.functions.columns import trim_ws
 from spendcast.operators.calendar import adjust_for_special_days, with_day_flags
 from spendcast.operators.facts import map_taxonomy
 from spendcast.operators.forecast import WINDOW_DAYS
+from spendcast.operators.recurring import single_rows_apart
 from spendcast.session import spread
 
 
@@ -37,7 +38,7 @@ def visible_daily_totals(outpatient_auth: DataFrame, code_maps: DataFrame, lo: d
     Only dates in ``[as_of - window_days, as_of]`` are produced, which is all
     the daily projection reads.
     """
-    rows = spread(outpatient_auth.filter(F.col("batch_date") <= F.lit(hi)), "line_id")
+    rows, single = single_rows_apart(outpatient_auth.filter(F.col("batch_date") <= F.lit(hi)), ["line_id"])
     known_from = F.when(
         F.col("process_date").isNotNull(), F.greatest(F.col("batch_date"), F.col("process_date"))
     )
@@ -46,9 +47,11 @@ def visible_daily_totals(outpatient_auth: DataFrame, code_maps: DataFrame, lo: d
         .orderBy(F.unix_date("batch_date"))
         .rangeBetween(1, Window.unboundedFollowing)
     )
-    rows = rows.withColumn("_known_from", known_from).withColumn(
+    rows = spread(rows, "line_id").withColumn("_known_from", known_from).withColumn(
         "_next_known", F.min("_known_from").over(later)
     ).dropDuplicates()  # after the window: both then need the rows by line id only
+    if single is not None:
+        rows = rows.unionByName(single.withColumns({"_known_from": known_from, "_next_known": F.lit(None).cast("date")}))
     mapped = map_taxonomy(rows, code_maps, keep=("_known_from", "_next_known"))
     start = F.greatest(F.lit(lo), F.col("_known_from"))
     end = F.least(
