@@ -75,3 +75,12 @@ def test_large_tables_are_written_to_their_parts_without_a_shuffle(lines, spark,
     assert not plans
     assert _rows(store.stage_read(spark, warehouse, "lines")) == _rows(lines)
     assert spark.conf.get(parts.OPEN_FILES) == "0"
+
+
+def test_few_single_lines_are_brought_together_when_millions_recur(spark):
+    recurring_ids = spark.range(4_000_000).withColumnRenamed("id", "line_id")
+    others = spark.range(4_000_000, 4_200_000).withColumnRenamed("id", "line_id")
+    together, apart = recurring.split_by_keys(others, recurring_ids, ["line_id"])
+    found = together.count()
+    assert found < 0.03 * 200_000
+    assert found + apart.count() == 200_000
